@@ -87,3 +87,23 @@ def running_max_before(df: DataFrame, keys: list[str], order_col: str, bucket: C
     return (within.join(before, on=[*keys, b], how="inner")
                   .withColumn(out, F.greatest("_before", "_within"))
                   .drop(b, "_before", "_within"))
+
+
+def previous_row(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
+                 payload: list[str], out: str = "prev") -> DataFrame:
+    """Add ``out``: a struct of ``payload`` from the previous row of the key (null for the first).
+
+    Within a bucket this is ``lag``; the first row of a bucket takes the last
+    row of the key's nearest earlier bucket, found from a one-row-per-bucket
+    table, so a hot key never sorts in one task.
+    """
+    b = "_bucket"
+    with_b = df.withColumn(b, bucket)
+    ordered = F.struct(*[F.col(c) for c in order])
+    row = F.struct(*[F.col(c) for c in payload])
+    lasts = with_b.groupBy(*keys, b).agg(F.max_by(row, ordered).alias("_last"))
+    carried = lasts.select(*keys, b, F.lag("_last").over(Window.partitionBy(*keys).orderBy(b)).alias("_carry"))
+    within = with_b.withColumn(out, F.lag(row).over(Window.partitionBy(*keys, b).orderBy(*order)))
+    return (within.join(carried, on=[*keys, b], how="inner")
+                  .withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
+                  .drop(b, "_carry"))
