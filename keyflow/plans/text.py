@@ -9,6 +9,8 @@ from keyflow.functions.codecs import utf8_text
 from keyflow.operators.decode import encode_keyed_longs
 from keyflow.operators.running import running_count, running_max_before, time_bucket
 from keyflow.operators.words import count_words, occurrences, window_counts
+from keyflow.session import run_dir
+from keyflow.sinks.files import write_topic
 from keyflow.sources.logs import records, table_path
 
 LINES = "line_log"
@@ -106,6 +108,12 @@ def peek_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def topic_sink_roundtrip(spark: SparkSession, tables: str, topic: str = "word-count-output") -> DataFrame:
-    """The final word counts as records of an output topic: UTF-8 keys, 8-byte values."""
-    return encode_keyed_longs(word_count(spark, tables).withColumnRenamed("word", "key")
-                              .withColumnRenamed("count", "value"), topic)
+    """The final word counts written to an output topic folder and read back as records.
+
+    Keys are the words as UTF-8 bytes and values the counts as 8-byte
+    big-endian integers.
+    """
+    out = run_dir(spark, "word-count-output")
+    counts = word_count(spark, tables).select(F.col("word").alias("key"), F.col("count").alias("value"))
+    write_topic(encode_keyed_longs(counts, topic), out)
+    return spark.read.parquet(out).where(F.col("topic") == topic).select("topic", "key", "value")

@@ -61,3 +61,27 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the scratch root for one run of a job."""
     root = scratch_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the keyflow package importable on executors (once per application).
+
+    Jobs that run Python on executors (pandas state functions, user mappers)
+    need the package there; this zips it and adds it with ``addPyFile``, as
+    ``spark-submit --py-files`` would.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="keyflow-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "keyflow"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="keyflow")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

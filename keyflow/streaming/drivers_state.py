@@ -1,0 +1,62 @@
+"""Per-driver state for the active-driver table on a stream.
+
+The state of a driver holds the first time of each of its task ids, the time
+of its first task event, and its last shift event by (ts, partition, offset)
+with that event's activity.  From these the driver's table row follows
+exactly, whatever order the records arrive in:
+
+* no shift event, or the last one before any task: no row;
+* last shift event inactive: a delete;
+* otherwise the number of task ids first seen at or before it (a delete if 0).
+
+Times are kept as epoch microseconds so the state does not depend on the
+Python worker's time zone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+# Events fed to the state function: tasks (side 0) and shift events (side 1).
+EVENT_SCHEMA = ("driver string, side int, task_id bigint, us bigint, partition int, "
+                "offset bigint, active boolean")
+STATE_SCHEMA = ("task_ids array<bigint>, firsts array<bigint>, first_task bigint, "
+                "shift_us bigint, shift_partition int, shift_offset bigint, shift_active boolean")
+OUTPUT_SCHEMA = "key string, value bigint"
+
+
+def update_driver(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold a driver's new events into its state and emit its current row (null value deletes)."""
+    driver = key[0]
+    if state.exists:
+        ids, firsts, first_task, s_us, s_part, s_off, s_active = state.get
+        seen = dict(zip((int(i) for i in ids or []), (int(t) for t in firsts or [])))
+        last = None if s_us is None else (int(s_us), int(s_part), int(s_off), bool(s_active))
+        first_task = None if first_task is None else int(first_task)
+    else:
+        seen, first_task, last = {}, None, None
+    for pdf in batches:
+        tasks = pdf[pdf["side"] == 0]
+        if len(tasks):
+            t_min = int(tasks["us"].min())
+            first_task = t_min if first_task is None else min(first_task, t_min)
+            with_id = tasks[tasks["task_id"].notna()]
+            for tid, t in with_id.groupby("task_id")["us"].min().items():
+                tid, t = int(tid), int(t)
+                if t < seen.get(tid, t + 1):
+                    seen[tid] = t
+        shifts = pdf[pdf["side"] == 1]
+        if len(shifts):
+            top = shifts.sort_values(["us", "partition", "offset"]).iloc[-1]
+            cand = (int(top["us"]), int(top["partition"]), int(top["offset"]), bool(top["active"]))
+            if last is None or cand[:3] > last[:3]:
+                last = cand
+    ids_sorted = sorted(seen)
+    state.update((ids_sorted, [seen[i] for i in ids_sorted], first_task,
+                  *(last if last is not None else (None, None, None, None))))
+    if last is None or first_task is None or first_task > last[0]:
+        return
+    n = sum(1 for t in seen.values() if t <= last[0]) if last[3] else 0
+    yield pd.DataFrame({"key": [driver], "value": [n if n else None]}).astype({"value": "Int64"})
