@@ -47,3 +47,44 @@ def counts_before(events: DataFrame, probes: DataFrame, key: str, weights: list[
         *([F.col(f"_payload.{c}").alias(c) for c in probe_cols]),
         *[F.col(f"_sum_{w}").alias(w) for w in weights])
     return result
+
+
+def asof_lookup(stream: DataFrame, changes: DataFrame, key: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Join each stream row to the table value of its key as of the row's time.
+
+    ``changes`` holds ``key, ts, partition, offset, value`` (a null value is a
+    delete); ``stream`` holds ``key, ts, partition, offset`` and any payload.
+    On equal times the table change comes first.  Stream rows with no live
+    table value (none yet, or deleted) give no output, as a lookup join does.
+    The latest change is carried across time buckets, so a hot key is spread
+    over many tasks.
+    """
+    from pyspark.sql import Window
+
+    from keyflow.operators.running import time_bucket
+
+    payload = [c for c in stream.columns if c not in (key, "ts", "partition", "offset")]
+    ch = changes.select(key, "ts", F.lit(0).alias("side"), "partition", "offset",
+                        F.struct(F.col("value").alias("v")).alias("_change"),
+                        F.lit(None).cast(stream.select(F.struct(*payload)).schema[0].dataType).alias("_payload")
+                        if payload else F.lit(None).alias("_payload"))
+    st = stream.select(key, "ts", F.lit(1).alias("side"), "partition", "offset",
+                       F.lit(None).cast(ch.schema["_change"].dataType).alias("_change"),
+                       F.struct(*payload).alias("_payload") if payload else F.lit(None).alias("_payload"))
+    both = ch.unionByName(st).withColumn("_b", time_bucket(F.col("ts"), bucket_seconds))
+    order = [F.col("ts"), F.col("side"), F.col("partition"), F.col("offset")]
+    lasts = (both.where(F.col("_change").isNotNull())
+                 .groupBy(key, "_b").agg(F.max_by("_change", F.struct("ts", "partition", "offset")).alias("_last")))
+    all_buckets = both.select(key, "_b").distinct()
+    carry_all = (all_buckets.join(lasts.select(key, "_b", "_last"), [key, "_b"], "left")
+                 .select(key, "_b", F.last("_last", ignorenulls=True).over(
+                     Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+                     .alias("_carry")))
+    w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = both.withColumn("_seen", F.last("_change", ignorenulls=True).over(w))
+    out = (within.where(F.col("side") == 1).join(carry_all, [key, "_b"], "left")
+                 .withColumn("_current", F.coalesce(F.col("_seen"), F.col("_carry"))))
+    out = out.where(F.col("_current").isNotNull() & F.col("_current.v").isNotNull())
+    return out.select(key, "ts", "partition", "offset",
+                      *[F.col(f"_payload.{c}").alias(c) for c in payload],
+                      F.col("_current.v").alias("value"))

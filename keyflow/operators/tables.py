@@ -53,3 +53,49 @@ def count_current_by_group(current: DataFrame, group: str) -> DataFrame:
     live = current.where(F.col("deleted") == F.lit(False)) if "deleted" in current.columns else current
     return (live.where(F.col(group).isNotNull())
                 .groupBy(F.col(group).alias("key")).agg(F.count(F.lit(1)).alias("value")))
+
+
+def latest_nonzero(events: DataFrame) -> DataFrame:
+    """Newest value per key by (ts, partition, offset), where a 0 deletes the key."""
+    last = events.groupBy("key").agg(F.max_by("v", F.struct("ts", "partition", "offset")).alias("value"))
+    return last.where(F.col("value") != 0)
+
+
+def fold_zero_deletes(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """The exact ordered reduce where a first 0 is stored and a later 0 deletes.
+
+    ``events`` holds ``key, ts, partition, offset, v``.  Folding v over a key's
+    events from no state: with no state, store v; with a state, 0 removes it
+    and any other v replaces it.  After a non-zero v the state is that v, and
+    each following 0 toggles between absent and 0, so the result only depends
+    on the last non-zero value and the number k of events after it (all
+    events when there is none):
+
+    * with a non-zero value: k = 0 gives it, odd k gives nothing, even k gives 0;
+    * without: odd k gives 0, even k gives nothing.
+
+    k is an as-of count, so a hot key is counted over many tasks.
+    """
+    from keyflow.operators.asof import counts_before
+
+    ev = events.select("key", "ts", "partition", "offset", F.col("v").cast("long").alias("v"),
+                       F.lit(1).alias("one"))
+    order = F.struct("ts", "partition", "offset")
+    per_key = ev.groupBy("key").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.max_by(F.struct("ts", "partition", "offset", "v"), F.when(F.col("v") != 0, order)).alias("last"))
+    per_key = per_key.withColumn("last", F.when(F.col("last.v") != 0, F.col("last")))
+    with_last = per_key.where(F.col("last").isNotNull()).select(
+        "key", "last.ts", "last.partition", "last.offset", F.lit(1).alias("side"), "total",
+        F.col("last.v").alias("last_v"))
+    upto = counts_before(ev, with_last, "key", ["one"], event_side=0, bucket_seconds=bucket_seconds,
+                         side_before_position=False)
+    after = upto.select("key", (F.col("total") - F.col("one")).alias("k"), "last_v")
+    none = per_key.where(F.col("last").isNull()).select(
+        "key", F.col("total").alias("k"), F.lit(None).cast("long").alias("last_v"))
+    both = after.unionByName(none)
+    has = F.col("last_v").isNotNull()
+    value = (F.when(has & (F.col("k") == 0), F.col("last_v"))
+              .when(has & (F.col("k") % 2 == 0), F.lit(0))
+              .when(~has & (F.col("k") % 2 == 1), F.lit(0)))
+    return both.select("key", value.cast("long").alias("value")).where(F.col("value").isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.shifts import is_active
 from keyflow.operators.asof import counts_before
 from keyflow.operators.decode import accepted, decode_shifts_flagged, decode_tasks_flagged
+from keyflow.operators.tables import fold_zero_deletes
 from keyflow.schemas import SHIFT_EVENT, TASK
 from keyflow.sources.logs import records, table_path
 
@@ -213,43 +214,10 @@ def shift_latest_state(spark: SparkSession, tables: str) -> DataFrame:
     return last.select("shift_id", "e.*")
 
 
-def keyed_flag_fold(flags: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """The ordered per-key reduce where a first 0 is stored and a later 0 deletes.
-
-    Fold v over a key's events starting with no state: with no state, store v;
-    with a state, 0 removes it and 1 sets it to 1.  After a 1 the state is 1,
-    and each following 0 toggles between absent and 0, so the result depends
-    only on whether a 1 occurred and on the number k of events after the last
-    one (all events when there is no 1):
-
-    * with a 1: k = 0 gives 1, odd k gives nothing, even k gives 0;
-    * without: odd k gives 0, even k gives nothing.
-    """
-    events = flags.select("key", "ts", "partition", "offset", F.col("v").cast("long").alias("v"),
-                          F.lit(1).alias("one"))
-    order = F.struct("ts", "partition", "offset")
-    per_key = events.groupBy("key").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.max(F.when(F.col("v") == 1, order)).alias("last_one"))
-    with_one = per_key.where(F.col("last_one").isNotNull()).select(
-        "key", "last_one.ts", "last_one.partition", "last_one.offset",
-        F.lit(1).alias("side"), "total")
-    upto = counts_before(events, with_one, "key", ["one"], event_side=0, bucket_seconds=bucket_seconds,
-                         side_before_position=False)
-    after_one = upto.select("key", (F.col("total") - F.col("one")).alias("k"), F.lit(True).alias("has_one"))
-    no_one = per_key.where(F.col("last_one").isNull()).select(
-        "key", F.col("total").alias("k"), F.lit(False).alias("has_one"))
-    both = after_one.unionByName(no_one)
-    value = (F.when(F.col("has_one") & (F.col("k") == 0), F.lit(1))
-              .when(F.col("has_one") & (F.col("k") % 2 == 0), F.lit(0))
-              .when(~F.col("has_one") & (F.col("k") % 2 == 1), F.lit(0)))
-    return both.select("key", value.cast("long").alias("value")).where(F.col("value").isNotNull())
-
-
 def custom_keyed_fold(spark: SparkSession, tables: str) -> DataFrame:
     """The original roster reduce over shift activity flags, first zero stored."""
     flags = shift_activity_flags(spark, tables).where(F.col("key").isNotNull())
-    return keyed_flag_fold(flags.withColumn("v", F.col("active").cast("int")))
+    return fold_zero_deletes(flags.withColumn("v", F.col("active").cast("long")))
 
 
 def _active_shifts(spark: SparkSession, tables: str) -> DataFrame:
