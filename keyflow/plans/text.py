@@ -23,6 +23,12 @@ def text_lines(spark: SparkSession, tables: str) -> DataFrame:
                        utf8_text(F.col("value")).alias("value"))
 
 
+def count_words_of(records_df: DataFrame) -> DataFrame:
+    """(word, count) over text records given as a DataFrame of the record layout."""
+    lines = records_df.select(utf8_text(F.col("value")).alias("value"))
+    return count_words(occurrences(lines))
+
+
 def word_count(spark: SparkSession, tables: str) -> DataFrame:
     """All-time frequency of every word in the text-line log."""
     return count_words(occurrences(text_lines(spark, tables)))
