@@ -37,10 +37,7 @@ def decode_json_text(df: DataFrame, text: Column, schema: T.StructType,
     cols, bad = typed_fields(F.col("_raw"), schema, zero_if_null)
     rejected = (F.col("_null") | F.col("_raw").isNull()
                 | F.col("_raw")["_corrupt_record"].isNotNull() | bad)
-    # The typed fields and the flag are built once, as one struct inside a
-    # generator, and the accepted/rejected split filters on its output.
-    typed = F.struct(F.coalesce(rejected, F.lit(False)).alias("_bad"), *cols)
-    return parsed.select(*keep, F.inline(F.array(typed)))
+    return parsed.select(*keep, F.coalesce(rejected, F.lit(False)).alias("_bad"), *cols)
 
 
 def _decode_json(records: DataFrame, schema: T.StructType, zero_if_null=()) -> DataFrame:

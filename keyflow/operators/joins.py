@@ -1,0 +1,26 @@
+"""Join helpers: broadcasting a small side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyflow.session import scratch_dir
+
+# Rows a broadcast side may have (a per-key table of a few narrow columns).
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """Materialize a small side and say whether it may be broadcast.
+
+    The side is written as a reliable checkpoint in the session's checkpoint
+    folder (cutting its lineage, so it is computed once), then counted.
+    Returns the materialized side, marked for broadcast when it has at most
+    ``max_rows`` rows, and whether it was marked.
+    """
+    scratch_dir(df.sparkSession)
+    small = df.checkpoint(eager=True)
+    if small.count() <= max_rows:
+        return F.broadcast(small), True
+    return small, False

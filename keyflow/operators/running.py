@@ -20,6 +20,16 @@ def time_bucket(ts: Column, width_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)).cast("long")
 
 
+def _bucketed(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    """Rows tagged with their bucket and hash-partitioned by (key, bucket).
+
+    The bucket totals and the in-bucket window both read this one exchange,
+    so the input is computed and shuffled once, and the final join back onto
+    the rows needs no further shuffle of them.
+    """
+    return df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+
+
 def running_count(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
                   out: str = "count") -> DataFrame:
     """Add ``out``: the 1-based position of each row in its key's order.
@@ -27,7 +37,7 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column], bucket: C
     ``bucket`` must not decrease along ``order`` (it is a coarsening of it).
     """
     b = "_bucket"
-    with_b = df.withColumn(b, bucket)
+    with_b = _bucketed(df, keys, bucket)
     totals = with_b.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("_n"))
     before = totals.select(
         *keys, b,
@@ -47,7 +57,7 @@ def running_sums(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
     one sort of each bucket.
     """
     b = "_bucket"
-    with_b = df.withColumn(b, bucket)
+    with_b = _bucketed(df, keys, bucket)
     totals = with_b.groupBy(*keys, b).agg(*[F.sum(w).alias(f"_n_{o}") for o, w in weights.items()])
     by_key = Window.partitionBy(*keys).orderBy(b)
     before = totals.select(*keys, b, *[
@@ -75,7 +85,7 @@ def running_max_before(df: DataFrame, keys: list[str], order_col: str, bucket: C
     Rows are ordered by ``order_col`` (unique within a key, such as an offset).
     """
     b = "_bucket"
-    with_b = df.withColumn(b, bucket)
+    with_b = _bucketed(df, keys, bucket)
     totals = with_b.groupBy(*keys, b).agg(F.max(value).alias("_m"))
     before = totals.select(
         *keys, b,
@@ -98,7 +108,7 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     table, so a hot key never sorts in one task.
     """
     b = "_bucket"
-    with_b = df.withColumn(b, bucket)
+    with_b = _bucketed(df, keys, bucket)
     ordered = F.struct(*[F.col(c) for c in order])
     row = F.struct(*[F.col(c) for c in payload])
     lasts = with_b.groupBy(*keys, b).agg(F.max_by(row, ordered).alias("_last"))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from keyflow.functions.shifts import is_active
 from keyflow.operators.asof import counts_before
 from keyflow.operators.decode import accepted, decode_shifts_flagged, decode_tasks_flagged
+from keyflow.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 from keyflow.operators.tables import fold_zero_deletes
 from keyflow.schemas import SHIFT_EVENT, TASK
-from keyflow.sources.logs import records, table_path
+from keyflow.sources.logs import read_log, records, table_path
 
 TASKS, SHIFTS = "task_log", "shift_log"
 RECORD_COLUMNS = ["key", "value", "timestamp"]
@@ -33,41 +34,57 @@ def _instant(t: str | _dt.datetime | None) -> Column | None:
     return F.lit(t)
 
 
-def _records(spark: SparkSession, tables: str, name: str, until=None) -> DataFrame:
-    recs = records(spark, table_path(tables, name), RECORD_COLUMNS)
+def _records(spark: SparkSession, tables: str, name: str, until=None, dedupe: bool = True) -> DataFrame:
+    if dedupe:
+        recs = records(spark, table_path(tables, name), RECORD_COLUMNS)
+    else:
+        recs = (read_log(spark, table_path(tables, name), spread_small=True)
+                .select("topic", "partition", "offset", *RECORD_COLUMNS))
     bound = _instant(until)
     return recs if bound is None else recs.where(F.col("timestamp") <= bound)
 
 
-def decoded_tasks(spark: SparkSession, tables: str, until=None) -> DataFrame:
+def decoded_tasks(spark: SparkSession, tables: str, until=None, dedupe: bool = True) -> DataFrame:
     """Accepted task rows (partition, offset, ts, key and the seven fields)."""
-    return accepted(decode_tasks_flagged(_records(spark, tables, TASKS, until)), TASK.fieldNames())
+    recs = _records(spark, tables, TASKS, until, dedupe)
+    return accepted(decode_tasks_flagged(recs), TASK.fieldNames())
 
 
-def decoded_shifts(spark: SparkSession, tables: str, until=None) -> DataFrame:
+def decoded_shifts(spark: SparkSession, tables: str, until=None, dedupe: bool = True) -> DataFrame:
     """Accepted shift rows (partition, offset, ts, key and the six outer fields)."""
-    return accepted(decode_shifts_flagged(_records(spark, tables, SHIFTS, until)), SHIFT_EVENT.fieldNames())
+    recs = _records(spark, tables, SHIFTS, until, dedupe)
+    return accepted(decode_shifts_flagged(recs), SHIFT_EVENT.fieldNames())
 
 
-def task_events(spark: SparkSession, tables: str, until=None) -> DataFrame:
-    """driver, task_id, ts, partition, offset for every task event with a driver."""
-    t = decoded_tasks(spark, tables, until)
-    return (t.where(F.col("user_id").isNotNull())
-             .select(F.col("user_id").alias("driver"), "task_id", "ts", "partition", "offset"))
+def task_events(spark: SparkSession, tables: str, until=None, once: bool = True) -> DataFrame:
+    """driver, task_id, ts, partition, offset for every task event with a driver.
+
+    Verbatim copies of a record are removed on these narrow columns
+    (``once=True``), which shuffles far less than removing them from the raw
+    payloads.  Jobs whose result does not change under copies (earliest or
+    latest times, distinct ids) pass ``once=False`` and skip that shuffle.
+    """
+    t = decoded_tasks(spark, tables, until, dedupe=False)
+    ev = (t.where(F.col("user_id").isNotNull())
+           .select(F.col("user_id").alias("driver"), "task_id", "ts", "partition", "offset"))
+    return ev.distinct() if once else ev
 
 
-def shift_events(spark: SparkSession, tables: str, until=None, judge_at: Column | None = None) -> DataFrame:
+def shift_events(spark: SparkSession, tables: str, until=None, judge_at: Column | None = None,
+                 once: bool = True) -> DataFrame:
     """driver, ts, partition, offset, start_shift, end_shift and ``active`` for shift events.
 
     ``active`` is judged at the record time unless ``judge_at`` gives another
-    instant (such as the processing clock).
+    instant (such as the processing clock).  Copies are handled as in
+    :func:`task_events`.
     """
-    s = decoded_shifts(spark, tables, until).where(F.col("shift.user_id").isNotNull())
+    s = decoded_shifts(spark, tables, until, dedupe=False).where(F.col("shift.user_id").isNotNull())
     at = F.col("ts") if judge_at is None else judge_at
-    return s.select(F.col("shift.user_id").alias("driver"), "ts", "partition", "offset",
-                    F.col("shift.start_shift").alias("start_shift"),
-                    F.col("shift.end_shift").alias("end_shift"),
-                    is_active(F.col("shift.start_shift"), F.col("shift.end_shift"), at).alias("active"))
+    ev = s.select(F.col("shift.user_id").alias("driver"), "ts", "partition", "offset",
+                  F.col("shift.start_shift").alias("start_shift"),
+                  F.col("shift.end_shift").alias("end_shift"),
+                  is_active(F.col("shift.start_shift"), F.col("shift.end_shift"), at).alias("active"))
+    return ev.distinct() if once else ev
 
 
 def first_task_times(tasks: DataFrame) -> DataFrame:
@@ -97,35 +114,47 @@ def _task_counts_at(tasks: DataFrame, shift_probes: DataFrame, bucket_seconds: i
                          bucket_seconds=bucket_seconds)
 
 
-def active_drivers_from(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def active_drivers_from(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = 3600,
+                        broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Drivers whose last valued shift event is active, with the distinct tasks as of it.
 
     A shift event is valued when its driver had a task event at or before it.
     Valued-ness only grows along a driver's order, so the last valued shift
     event is the last shift event when that one is valued.  Its count is the
     number of distinct task ids first seen at or before it.
+
+    The last shift events form a table of one row per driver.  When its size
+    check allows, it is broadcast to the earliest task times, which stay
+    partitioned by (driver, task_id) so a hot driver never meets in one task;
+    otherwise the counts come from time-bucketed running sums.
     """
     last = last_shift_events(shifts.select("driver", "ts", "partition", "offset", "active"))
-    counted = _task_counts_at(tasks, last, bucket_seconds)
+    last, small = checked_broadcast(last, broadcast_rows)
+    if small:
+        firsts = first_task_times(tasks).select("driver", F.col("ts").alias("task_ts"), "n", "any")
+        joined = firsts.join(last, "driver").where(F.col("task_ts") <= F.col("ts"))
+        counted = joined.groupBy("driver", "active").agg(F.sum("n").alias("n"), F.sum("any").alias("any"))
+    else:
+        counted = _task_counts_at(tasks, last, bucket_seconds)
     return (counted.where((F.col("any") > 0) & F.col("active") & (F.col("n") > 0))
-                   .select(F.col("driver").alias("key"), F.col("n").alias("value")))
+                   .select(F.col("driver").alias("key"), F.col("n").cast("long").alias("value")))
 
 
 def active_drivers(spark: SparkSession, tables: str) -> DataFrame:
     """Flagship: on-shift drivers with their distinct task count as of their last shift event."""
-    return active_drivers_from(task_events(spark, tables), shift_events(spark, tables))
+    return active_drivers_from(task_events(spark, tables, once=False), shift_events(spark, tables, once=False))
 
 
 def active_drivers_as_of(spark: SparkSession, tables: str, instant: str = "2026-03-16T00:00:00Z") -> DataFrame:
     """The flagship table replayed over the records timestamped at or before ``instant``."""
-    return active_drivers_from(task_events(spark, tables, until=instant),
-                               shift_events(spark, tables, until=instant))
+    return active_drivers_from(task_events(spark, tables, until=instant, once=False),
+                               shift_events(spark, tables, until=instant, once=False))
 
 
 def active_drivers_wall_clock(spark: SparkSession, tables: str) -> DataFrame:
     """The flagship with every shift judged against the processing clock, as first run."""
-    return active_drivers_from(task_events(spark, tables),
-                               shift_events(spark, tables, judge_at=F.current_timestamp()))
+    return active_drivers_from(task_events(spark, tables, once=False),
+                               shift_events(spark, tables, judge_at=F.current_timestamp(), once=False))
 
 
 def shift_task_counts(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
@@ -152,20 +181,20 @@ def active_drivers_change_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_tasks_per_driver(spark: SparkSession, tables: str) -> DataFrame:
     """Number of distinct task ids ever given to each driver."""
-    t = task_events(spark, tables).where(F.col("task_id").isNotNull())
+    t = task_events(spark, tables, once=False).where(F.col("task_id").isNotNull())
     return t.groupBy(F.col("driver").alias("key")).agg(F.count_distinct("task_id").alias("value"))
 
 
 def approx_distinct_tasks_per_driver(spark: SparkSession, tables: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct task ids per driver with a fixed-size sketch per driver."""
-    t = task_events(spark, tables).where(F.col("task_id").isNotNull())
+    t = task_events(spark, tables, once=False).where(F.col("task_id").isNotNull())
     est = F.approx_count_distinct("task_id", rsd)
     return t.groupBy(F.col("driver").alias("key")).agg(F.greatest(est, F.lit(1)).cast("long").alias("value"))
 
 
 def driver_task_id_sets(spark: SparkSession, tables: str) -> DataFrame:
     """The ascending, duplicate-free task ids of each driver."""
-    t = (task_events(spark, tables).where(F.col("task_id").isNotNull())
+    t = (task_events(spark, tables, once=False).where(F.col("task_id").isNotNull())
          .select("driver", "task_id").distinct())
     return t.groupBy(F.col("driver").alias("key")).agg(
         F.sort_array(F.collect_list("task_id")).alias("task_ids"))
@@ -178,7 +207,7 @@ def on_shift_roster_from(shifts: DataFrame) -> DataFrame:
 
 def on_shift_roster(spark: SparkSession, tables: str) -> DataFrame:
     """Drivers whose last shift event is active, each with value 1."""
-    return on_shift_roster_from(shift_events(spark, tables))
+    return on_shift_roster_from(shift_events(spark, tables, once=False))
 
 
 def on_shift_roster_change_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -192,7 +221,7 @@ def on_shift_roster_change_feed(spark: SparkSession, tables: str) -> DataFrame:
 def on_shift_at_instant(spark: SparkSession, tables: str, instant: str = "2026-03-20T12:00:00Z") -> DataFrame:
     """Drivers on shift at ``instant``, judged from their latest shift event known by then."""
     at = _instant(instant)
-    s = shift_events(spark, tables, until=instant, judge_at=at)
+    s = shift_events(spark, tables, until=instant, judge_at=at, once=False)
     return on_shift_roster_from(s)
 
 
@@ -206,7 +235,7 @@ def shift_activity_flags(spark: SparkSession, tables: str) -> DataFrame:
 
 def shift_latest_state(spark: SparkSession, tables: str) -> DataFrame:
     """The last known state of each shift id."""
-    s = decoded_shifts(spark, tables).where(F.col("shift").isNotNull() & (F.col("shift.id") != 0))
+    s = decoded_shifts(spark, tables, dedupe=False).where(F.col("shift").isNotNull() & (F.col("shift.id") != 0))
     last = s.groupBy(F.col("shift.id").alias("shift_id")).agg(F.max_by(
         F.struct(F.col("shift.user_id").alias("user_id"), F.col("shift.start_shift").alias("start_shift"),
                  F.col("shift.end_shift").alias("end_shift"), "ts"),

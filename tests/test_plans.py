@@ -24,5 +24,14 @@ def test_no_python_and_no_cross_product(spark, tiny, job):
 
 def test_scan_is_pruned_and_filter_pushed(spark, tiny):
     plan = plan_text(drivers.active_drivers_as_of(spark, tiny))
-    assert "PushedFilters: [IsNotNull(timestamp), LessThanOrEqual(timestamp" in plan
-    assert "headers" not in plan.split("ReadSchema:")[1].split("\n")[0]
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert scans and all("LessThanOrEqual(timestamp" in line for line in scans)
+    for line in scans:
+        read = line.split("FileScan parquet [")[1].split("]")[0]
+        assert "headers" not in read and "timestamp_type" not in read
+
+
+def test_flagship_broadcasts_the_per_driver_side(spark, tiny):
+    plan = plan_text(drivers.active_drivers(spark, tiny))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning(driver" in plan and "task_id" in plan
