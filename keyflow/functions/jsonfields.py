@@ -53,14 +53,15 @@ def long_field(raw: Column) -> tuple[Column, Column]:
     return value, bad
 
 
-# JSON types a text field accepts, as ``schema_of_variant`` names them.
-_TEXT_KINDS = r"^(STRING|BIGINT|DOUBLE|FLOAT|DECIMAL.*|VOID)$"
+# A text field accepts a JSON string, a number or null; as JSON text these start
+# with a quote, a digit or a minus sign, or are the word null.
+_TEXT_JSON = r'^(["0-9-]|null$)'
 
 
 def text_field(raw: Column) -> tuple[Column, Column]:
     """(value, bad) for a text field captured as VARIANT."""
     value = F.try_variant_get(raw, "$", "string")
-    bad = raw.isNotNull() & ~F.schema_of_variant(raw).rlike(_TEXT_KINDS)
+    bad = raw.isNotNull() & ~F.to_json(raw).rlike(_TEXT_JSON)
     return value, bad
 
 

@@ -17,14 +17,15 @@ from keyflow.operators.running import running_sums, time_bucket
 
 def counts_before(events: DataFrame, probes: DataFrame, key: str, weights: list[str],
                   event_side: int, bucket_seconds: int = 3600,
-                  side_before_position: bool = True) -> DataFrame:
+                  side_before_position: bool = True, distinct: bool = False) -> DataFrame:
     """Add to each probe the sum of each weight over events ordered before it.
 
     ``events`` holds ``key, ts, partition, offset`` and the weight columns;
     ``probes`` holds ``key, ts, side, partition, offset`` and any payload.  A
     probe's ``side`` against ``event_side`` decides ties on ``ts``: a lower
     side sorts first.  Probes keep all their columns and gain one column per
-    weight, named after it.
+    weight, named after it.  With ``distinct`` equal event rows and equal
+    probe rows (verbatim copies) count once.
     """
     ev = events.select(key, "ts", F.lit(event_side).alias("side"), "partition", "offset",
                        *[F.col(w).cast("long").alias(w) for w in weights],
@@ -41,7 +42,7 @@ def counts_before(events: DataFrame, probes: DataFrame, key: str, weights: list[
     else:
         order = [F.col("ts"), F.col("partition"), F.col("offset"), F.col("side")]
     bucket = time_bucket(F.col("ts"), bucket_seconds)
-    out = running_sums(both, [key], order, bucket, {f"_sum_{w}": w for w in weights})
+    out = running_sums(both, [key], order, bucket, {f"_sum_{w}": w for w in weights}, distinct=distinct)
     result = out.where(F.col("_probe")).select(
         key, "ts", "side", "partition", "offset",
         *([F.col(f"_payload.{c}").alias(c) for c in probe_cols]),

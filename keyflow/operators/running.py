@@ -20,14 +20,17 @@ def time_bucket(ts: Column, width_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)).cast("long")
 
 
-def _bucketed(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+def _bucketed(df: DataFrame, keys: list[str], bucket: Column, distinct: bool = False) -> DataFrame:
     """Rows tagged with their bucket and hash-partitioned by (key, bucket).
 
     The bucket totals and the in-bucket window both read this one exchange,
     so the input is computed and shuffled once, and the final join back onto
-    the rows needs no further shuffle of them.
+    the rows needs no further shuffle of them.  With ``distinct`` equal rows
+    (verbatim copies, which share key and bucket) are dropped inside the
+    same partitions, without a shuffle of their own.
     """
-    return df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    out = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    return out.distinct() if distinct else out
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
@@ -50,14 +53,14 @@ def running_count(df: DataFrame, keys: list[str], order: list[Column], bucket: C
 
 
 def running_sums(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
-                 weights: dict[str, str], inclusive: bool = True) -> DataFrame:
+                 weights: dict[str, str], inclusive: bool = True, distinct: bool = False) -> DataFrame:
     """Add, for each ``out: weight`` pair, the sum of ``weight`` over the key's rows up to this row.
 
     With ``inclusive=False`` the row's own weight is left out.  All sums share
-    one sort of each bucket.
+    one sort of each bucket.  With ``distinct`` equal rows count once.
     """
     b = "_bucket"
-    with_b = _bucketed(df, keys, bucket)
+    with_b = _bucketed(df, keys, bucket, distinct)
     totals = with_b.groupBy(*keys, b).agg(*[F.sum(w).alias(f"_n_{o}") for o, w in weights.items()])
     by_key = Window.partitionBy(*keys).orderBy(b)
     before = totals.select(*keys, b, *[

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.shifts import is_active
@@ -20,7 +20,7 @@ from keyflow.operators.decode import accepted, decode_shifts_flagged, decode_tas
 from keyflow.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 from keyflow.operators.tables import fold_zero_deletes
 from keyflow.schemas import SHIFT_EVENT, TASK
-from keyflow.sources.logs import read_log, records, table_path
+from keyflow.sources.logs import read_log, records, spread, table_path
 
 TASKS, SHIFTS = "task_log", "shift_log"
 RECORD_COLUMNS = ["key", "value", "timestamp"]
@@ -38,8 +38,8 @@ def _records(spark: SparkSession, tables: str, name: str, until=None, dedupe: bo
     if dedupe:
         recs = records(spark, table_path(tables, name), RECORD_COLUMNS)
     else:
-        recs = (read_log(spark, table_path(tables, name), spread_small=True)
-                .select("topic", "partition", "offset", *RECORD_COLUMNS))
+        recs = spread(read_log(spark, table_path(tables, name))
+                      .select("topic", "partition", "offset", *RECORD_COLUMNS))
     bound = _instant(until)
     return recs if bound is None else recs.where(F.col("timestamp") <= bound)
 
@@ -111,7 +111,7 @@ def last_shift_events(shifts: DataFrame) -> DataFrame:
 def _task_counts_at(tasks: DataFrame, shift_probes: DataFrame, bucket_seconds: int) -> DataFrame:
     probes = shift_probes.withColumn("side", F.lit(1))
     return counts_before(first_task_times(tasks), probes, "driver", ["n", "any"], event_side=0,
-                         bucket_seconds=bucket_seconds)
+                         bucket_seconds=bucket_seconds, distinct=True)
 
 
 def active_drivers_from(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = 3600,
@@ -166,13 +166,13 @@ def shift_task_counts(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int =
 
 def stream_table_asof_join(spark: SparkSession, tables: str) -> DataFrame:
     """Each shift event with its driver's distinct task count as it stood at that moment."""
-    c = shift_task_counts(task_events(spark, tables), shift_events(spark, tables))
+    c = shift_task_counts(task_events(spark, tables, once=False), shift_events(spark, tables, once=False))
     return c.select("partition", "offset", F.col("driver").alias("key"), "ts", F.col("n").alias("tasks"))
 
 
 def active_drivers_change_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Every upsert and delete the flagship table receives, one per valued shift event."""
-    c = shift_task_counts(task_events(spark, tables), shift_events(spark, tables))
+    c = shift_task_counts(task_events(spark, tables, once=False), shift_events(spark, tables, once=False))
     value = F.when(F.col("active"), F.col("n")).otherwise(F.lit(0))
     return c.select(F.col("driver").alias("key"),
                     F.when(value == 0, F.lit("delete")).otherwise(F.lit("upsert")).alias("op"),
@@ -249,34 +249,57 @@ def custom_keyed_fold(spark: SparkSession, tables: str) -> DataFrame:
     return fold_zero_deletes(flags.withColumn("v", F.col("active").cast("long")))
 
 
-def _active_shifts(spark: SparkSession, tables: str) -> DataFrame:
-    return shift_events(spark, tables).where(F.col("active")).select("driver", "ts", "partition", "offset")
+def _active_shifts(spark: SparkSession, tables: str, once: bool = True) -> DataFrame:
+    return (shift_events(spark, tables, once=once).where(F.col("active"))
+            .select("driver", "ts", "partition", "offset"))
 
 
-def pair_counts_from(tasks: DataFrame, active_shifts: DataFrame, within_seconds: int = 3600,
-                     bucket_seconds: int = 3600) -> DataFrame:
+def pair_counts_from(tasks: DataFrame, active_shifts: DataFrame, within_seconds: int = 3600) -> DataFrame:
     """Per driver, the number of (active shift event, task event) pairs at most ``within`` apart.
 
-    Pairs are counted, never formed: each shift event probes its driver's
-    running task count at ``ts + within`` (ties included) and at
-    ``ts - within`` (ties excluded), and the difference is its number of
-    partners.  A hot driver with many tasks per hour therefore costs a sort,
-    not a product.
+    Pairs are counted, never formed.  Time is cut into buckets ``within``
+    wide; the partners of a shift event in bucket b are all tasks of bucket b,
+    the tasks of bucket b-1 at or after ``ts - within`` and the tasks of
+    bucket b+1 at or before ``ts + within``.  Each shift event therefore sends
+    three probes (to b-1, b and b+1), and one sort of each (driver, bucket)
+    answers them all, so a hot driver with many tasks per hour costs a sort,
+    not a product.  Verbatim copies share driver and bucket and are dropped
+    inside the same partitions.
     """
+    width = within_seconds * 1_000_000
     span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(within_seconds))
-    lo = active_shifts.select("driver", (F.col("ts") - span).alias("ts"), F.lit(0).alias("side"),
-                              "partition", "offset", F.lit(-1).alias("sign"))
-    hi = active_shifts.select("driver", (F.col("ts") + span).alias("ts"), F.lit(2).alias("side"),
-                              "partition", "offset", F.lit(1).alias("sign"))
-    ev = tasks.select("driver", "ts", "partition", "offset", F.lit(1).alias("n"))
-    c = counts_before(ev, lo.unionByName(hi), "driver", ["n"], event_side=1, bucket_seconds=bucket_seconds)
-    per = c.groupBy("driver").agg(F.sum(F.col("sign") * F.col("n")).alias("value"))
+    bucket = F.floor(F.unix_micros("ts") / width)
+    ev = tasks.select("driver", "ts", F.lit(1).alias("side"), "partition", "offset",
+                      bucket.alias("_b"), F.lit("task").alias("kind"))
+    probes = active_shifts.select("driver", "ts", "partition", "offset", bucket.alias("_sb"))
+    lo = probes.select("driver", (F.col("ts") - span).alias("ts"), F.lit(0).alias("side"), "partition", "offset",
+                       (F.col("_sb") - 1).alias("_b"), F.lit("lo").alias("kind"))
+    mid = probes.select("driver", "ts", F.lit(0).alias("side"), "partition", "offset",
+                        F.col("_sb").alias("_b"), F.lit("mid").alias("kind"))
+    hi = probes.select("driver", (F.col("ts") + span).alias("ts"), F.lit(2).alias("side"), "partition", "offset",
+                       (F.col("_sb") + 1).alias("_b"), F.lit("hi").alias("kind"))
+    rows = ev.unionByName(lo).unionByName(mid).unionByName(hi).repartition("driver", "_b").distinct()
+    is_task = (F.col("kind") == "task").cast("long")
+    part = Window.partitionBy("driver", "_b")
+    upto = F.sum(is_task).over(part.orderBy("ts", "side", "partition", "offset")
+                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum(is_task).over(part)
+    counted = rows.select("driver", "kind", upto.alias("upto"), total.alias("total"))
+    partners = (F.when(F.col("kind") == "lo", F.col("total") - F.col("upto"))
+                 .when(F.col("kind") == "mid", F.col("total"))
+                 .when(F.col("kind") == "hi", F.col("upto")))
+    per = (counted.where(F.col("kind") != "task")
+                  .groupBy("driver").agg(F.sum(partners).alias("value")))
     return per.where(F.col("value") > 0).select(F.col("driver").alias("key"), F.col("value").cast("long"))
 
 
 def shift_task_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Per driver, the (active shift event, task event) pairs within one hour, bounds included."""
-    return pair_counts_from(task_events(spark, tables), _active_shifts(spark, tables))
+    """Per driver, the (active shift event, task event) pairs within one hour, bounds included.
+
+    Copies of a record are dropped inside the as-of counting, on the rows it
+    shuffles anyway.
+    """
+    return pair_counts_from(task_events(spark, tables, once=False), _active_shifts(spark, tables, once=False))
 
 
 def interval_pairs(tasks: DataFrame, active_shifts: DataFrame, within_seconds: int = 3600) -> DataFrame:

@@ -34,21 +34,17 @@ def spread(df: DataFrame) -> DataFrame:
     A small log stored as one row group scans as a single task, which would
     then parse every payload alone; a round-robin repartition shares that
     work.  Inputs with enough splits (any large log) are left as they are.
+    Apply it after projecting, so only the needed columns move.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df._jdf.queryExecution().toRdd().getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
 
 
-def read_log(spark: SparkSession, path: str, spread_small: bool = False) -> DataFrame:
-    """Batch read of a record log stored as Parquet (a file or a folder).
-
-    With ``spread_small`` a scan with fewer splits than cores is spread first
-    (for jobs that parse payloads before any shuffle).
-    """
-    df = conform(spark.read.schema(RECORD).parquet(path))
-    return spread(df) if spread_small else df
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """Batch read of a record log stored as Parquet (a file or a folder)."""
+    return conform(spark.read.schema(RECORD).parquet(path))
 
 
 def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
