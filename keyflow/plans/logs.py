@@ -14,7 +14,7 @@ from keyflow.operators.decode import (
     encode_tasks_json, rejects)
 from keyflow.operators.running import running_max_before
 from keyflow.schemas import RECORD_ID, TASK
-from keyflow.sources.logs import distinct_records, read_log, records, subscribe, table_path
+from keyflow.sources.logs import distinct_records, read_log, records, spread, subscribe, table_path
 from keyflow.sources.offsets import committed_positions, records_to_process
 
 TASKS, SHIFTS, LINES, RESULTS = "task_log", "shift_log", "line_log", "result_log"
@@ -34,11 +34,15 @@ def decode_tasks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decode_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """The quarantine of task and shift records that cannot be decoded."""
+    """The quarantine of task and shift records that cannot be decoded.
+
+    Records are decoded as they come and only the (few) rejected ones are
+    de-duplicated, so copies never shuffle the good payloads.
+    """
     cols = ["key", "value", "timestamp"]
-    t = rejects(decode_tasks_flagged(records(spark, table_path(tables, TASKS), cols)))
-    s = rejects(decode_shifts_flagged(records(spark, table_path(tables, SHIFTS), cols)))
-    return t.unionByName(s)
+    t = rejects(decode_tasks_flagged(_raw(spark, tables, TASKS, cols)))
+    s = rejects(decode_shifts_flagged(_raw(spark, tables, SHIFTS, cols)))
+    return t.unionByName(s).distinct()
 
 
 def decode_text_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,31 +55,41 @@ def encode_json_records(spark: SparkSession, tables: str) -> DataFrame:
     return encode_tasks_json(decode_tasks(spark, tables))
 
 
+def _raw(spark: SparkSession, tables: str, name: str, columns: list[str]) -> DataFrame:
+    """A log's records as they are stored (copies included), narrowed to ``columns``."""
+    return spread(read_log(spark, table_path(tables, name)).select(*RECORD_ID, *columns))
+
+
 def both_topics(spark: SparkSession, tables: str) -> DataFrame:
-    """The task and shift logs read as one input, each record once."""
+    """The task and shift logs read as one input (copies included)."""
     cols = ["key", "value", "timestamp"]
     both = read_log(spark, table_path(tables, TASKS)).unionByName(read_log(spark, table_path(tables, SHIFTS)))
-    return distinct_records(subscribe(both, ["tasks", "shifts"]).select(*RECORD_ID, *cols))
+    return spread(subscribe(both, ["tasks", "shifts"]).select(*RECORD_ID, *cols))
 
 
 def multi_topic_split(spark: SparkSession, tables: str) -> DataFrame:
-    """One job over both topics: records, decoded and rejected per topic."""
+    """One job over both topics: records, decoded and rejected per topic.
+
+    Copies are dropped on the narrow (record id, verdict) rows.
+    """
     both = both_topics(spark, tables)
-    t = decode_tasks_flagged(subscribe(both, ["tasks"])).select("topic", "_bad")
-    s = decode_shifts_flagged(subscribe(both, ["shifts"])).select("topic", "_bad")
-    return (t.unionByName(s).groupBy("topic").agg(
+    t = decode_tasks_flagged(subscribe(both, ["tasks"])).select(*RECORD_ID, "_bad")
+    s = decode_shifts_flagged(subscribe(both, ["shifts"])).select(*RECORD_ID, "_bad")
+    verdicts = t.unionByName(s).distinct()
+    return (verdicts.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(~F.col("_bad"), 1).otherwise(0)).cast("long").alias("decoded"),
         F.sum(F.when(F.col("_bad"), 1).otherwise(0)).cast("long").alias("rejected")))
 
 
 def event_id_trace(spark: SparkSession, tables: str) -> DataFrame:
-    """The id carried by every decoded task (task_id) and shift event (shift_id)."""
+    """The id carried by every decoded task (task_id) and shift event (shift_id), one row per record."""
     both = both_topics(spark, tables)
     t = decode_tasks_flagged(subscribe(both, ["tasks"])).where(~F.col("_bad"))
     s = decode_shifts_flagged(subscribe(both, ["shifts"])).where(~F.col("_bad"))
-    return (t.select("topic", "partition", "offset", F.col("task_id").alias("id"))
-             .unionByName(s.select("topic", "partition", "offset", F.col("shift_id").alias("id"))))
+    ids = (t.select("topic", "partition", "offset", F.col("task_id").alias("id"))
+            .unionByName(s.select("topic", "partition", "offset", F.col("shift_id").alias("id"))))
+    return ids.distinct()
 
 
 def print_records(spark: SparkSession, tables: str, label: str = "tasks") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.codecs import lenient_long, utf8_text
 from keyflow.operators.decode import decode_count_records_flagged
 from keyflow.operators.tables import latest_per_key
-from keyflow.sources.logs import records, subscribe, subscribe_pattern, table_path
+from keyflow.sources.logs import read_log, records, subscribe, subscribe_pattern, table_path
 
 RESULTS = "result_log"
 DRIVER_TABLE_TOPIC = "driver-activity-qstore2-changelog"
@@ -52,8 +52,9 @@ def topic_pattern_scan(spark: SparkSession, tables: str, pattern: str = ".*-chan
 
 
 def changelog_compaction(spark: SparkSession, tables: str) -> DataFrame:
-    """The latest record per topic and key, delete markers kept."""
-    r = result_records(spark, tables).where(F.col("key").isNotNull())
+    """The latest record per topic and key, delete markers kept (copies cannot change the pick)."""
+    r = (read_log(spark, table_path(tables, RESULTS)).where(F.col("key").isNotNull())
+         .select("topic", "partition", "offset", "key", "value", "timestamp"))
     cur = latest_per_key(r, ["topic", "key"], ["value"])
     return cur.select("topic", "key", "value", "partition", "offset", "timestamp")
 

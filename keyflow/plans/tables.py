@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from keyflow.functions.codecs import utf8_text
 from keyflow.operators.decode import decode_tasks_flagged
 from keyflow.operators.tables import count_current_by_group, latest_per_key, regroup_deltas
-from keyflow.sources.logs import records, table_path
+from keyflow.sources.logs import read_log, spread, table_path
 
 TASKS = "task_log"
 
 
 def table_latest_by_key(spark: SparkSession, tables: str) -> DataFrame:
-    """Latest record per task key; a null value deletes the key; values stay raw bytes."""
-    recs = records(spark, table_path(tables, TASKS), ["key", "value", "timestamp"])
+    """Latest record per task key; a null value deletes the key; values stay raw bytes.
+
+    Picking the latest record is unaffected by copies, so none are dropped first.
+    """
+    recs = read_log(spark, table_path(tables, TASKS)).select("partition", "offset", "key", "value", "timestamp")
     keyed = recs.where(F.col("key").isNotNull()).withColumn("key", utf8_text(F.col("key")))
     cur = latest_per_key(keyed, ["key"], ["value"])
     return cur.where(F.col("value").isNotNull()).select("key", "value")
@@ -25,10 +28,12 @@ def task_table_log(spark: SparkSession, tables: str) -> DataFrame:
     """Task records usable as table updates: key text, position, driver and delete flag.
 
     Records with a null key are ignored, and records whose non-null value is
-    rejected by the task decoder change nothing.
+    rejected by the task decoder change nothing.  Payloads are decoded as
+    stored; callers that need each record once drop copies on these narrow rows.
     """
-    recs = records(spark, table_path(tables, TASKS), ["key", "value", "timestamp"])
-    flagged = decode_tasks_flagged(recs.where(F.col("key").isNotNull()))
+    recs = spread(read_log(spark, table_path(tables, TASKS)).where(F.col("key").isNotNull())
+                  .select("topic", "partition", "offset", "key", "value", "timestamp"))
+    flagged = decode_tasks_flagged(recs)
     usable = flagged.where(F.col("value").isNull() | ~F.col("_bad"))
     return usable.select("key", "partition", "offset", F.col("ts").alias("timestamp"), "user_id",
                          F.col("value").isNull().alias("deleted"))
@@ -42,5 +47,5 @@ def table_aggregate_retract(spark: SparkSession, tables: str) -> DataFrame:
 
 def table_regroup_deltas(spark: SparkSession, tables: str) -> DataFrame:
     """Per task record: -1 for the driver it leaves, +1 for the driver it joins."""
-    out = regroup_deltas(task_table_log(spark, tables), "user_id")
+    out = regroup_deltas(task_table_log(spark, tables).distinct(), "user_id")
     return out.select("partition", "offset", "grp", F.col("delta").cast("int"))

@@ -52,7 +52,7 @@ def tumbling_window_count(spark: SparkSession, tables: str, length: str = "60 se
     return window_counts(occ, length)
 
 
-def table_changelog(spark: SparkSession, tables: str, bucket_seconds: int = 3600) -> DataFrame:
+def table_changelog(spark: SparkSession, tables: str, bucket_seconds: int = 300) -> DataFrame:
     """The running count of each word after every occurrence.
 
     Occurrences are ordered by record time, partition, offset and position in
