@@ -36,10 +36,12 @@ def spread(df: DataFrame) -> DataFrame:
     work.  Inputs with enough splits (any large log) are left as they are.
     Apply it after projecting, so only the needed columns move.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.queryExecution().toRdd().getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df._jdf.queryExecution().toRdd().getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
