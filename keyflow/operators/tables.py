@@ -78,8 +78,10 @@ def fold_zero_deletes(events: DataFrame, bucket_seconds: int = 3600) -> DataFram
     """
     from keyflow.operators.asof import counts_before
 
+    # Ending the input in a distinct lets the per-key totals and the as-of
+    # count share one exchange, so the events are computed once.
     ev = events.select("key", "ts", "partition", "offset", F.col("v").cast("long").alias("v"),
-                       F.lit(1).alias("one"))
+                       F.lit(1).alias("one")).distinct()
     order = F.struct("ts", "partition", "offset")
     per_key = ev.groupBy("key").agg(
         F.count(F.lit(1)).alias("total"),

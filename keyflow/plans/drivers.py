@@ -158,8 +158,12 @@ def active_drivers_wall_clock(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shift_task_counts(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Every valued shift event with the distinct tasks of its driver as of it."""
-    probes = shifts.select("driver", "ts", "partition", "offset", "active")
+    """Every valued shift event with the distinct tasks of its driver as of it.
+
+    The probes end in a distinct (dropping copies) so both branches of the
+    running sums read one exchange and the shift log is decoded once.
+    """
+    probes = shifts.select("driver", "ts", "partition", "offset", "active").distinct()
     counted = _task_counts_at(tasks, probes, bucket_seconds)
     return counted.where(F.col("any") > 0)
 
