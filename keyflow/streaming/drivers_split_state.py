@@ -1,0 +1,99 @@
+"""The active-driver table on streams with state that stays small for hot drivers.
+
+Two streaming queries share the work:
+
+1. keyed by (driver, task_id), the first time of each task is kept and an
+   update ``(old, new)`` is emitted whenever it moves earlier;
+2. keyed by driver, only a counter of the tasks first seen at or before the
+   driver's last shift event is kept, with the tasks first seen after it
+   (pending), the time of the first task event and that last shift event.
+
+With L the last shift event, the second state keeps the invariant
+``counted = #{tasks with first <= L}`` and ``pending = {task: first > L}``.  A
+task update is applied under the current L, and a later L moves the pending
+tasks it now covers into the counter; both keep the invariant, so the final
+table does not depend on arrival order.  A hot driver's state holds only its
+tasks since its last shift event, not every task it ever had.
+
+Times are epoch microseconds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+FIRST_OUTPUT = "driver string, task_id bigint, old_us bigint, new_us bigint"
+FIRST_STATE = "first_us bigint"
+
+EVENT_SCHEMA = ("driver string, side int, task_id bigint, old_us bigint, us bigint, batch_id bigint, "
+                "partition int, offset bigint, active boolean")
+TABLE_STATE = ("counted bigint, pending_ids array<bigint>, pending_us array<bigint>, "
+               "first_task bigint, shift_us bigint, shift_partition int, shift_offset bigint, shift_active boolean")
+TABLE_OUTPUT = "key string, value bigint"
+
+
+def update_first_time(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep a task's first time; emit (old, new) when a batch moves it earlier."""
+    driver, task_id = key
+    new = min(int(pdf["us"].min()) for pdf in batches)
+    old = int(state.get[0]) if state.exists else None
+    if old is not None and new >= old:
+        return
+    state.update((new,))
+    yield pd.DataFrame({"driver": [driver], "task_id": [task_id], "old_us": [old], "new_us": [new]}).astype(
+        {"task_id": "Int64", "old_us": "Int64", "new_us": "Int64"})
+
+
+def update_table_row(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold task-time updates and shift events into a driver's small state; emit its row."""
+    driver = key[0]
+    if state.exists:
+        counted, p_ids, p_us, first_task, s_us, s_part, s_off, s_active = state.get
+        counted = int(counted)
+        pending = dict(zip((int(i) for i in p_ids or []), (int(t) for t in p_us or [])))
+        last = None if s_us is None else (int(s_us), int(s_part), int(s_off), bool(s_active))
+        first_task = None if first_task is None else int(first_task)
+    else:
+        counted, pending, last, first_task = 0, {}, None, None
+    frames = [pdf for pdf in batches]
+    pdf = pd.concat(frames) if len(frames) > 1 else frames[0]
+    shifts = pdf[pdf["side"] == 1]
+    if len(shifts):
+        top = shifts.sort_values(["us", "partition", "offset"]).iloc[-1]
+        cand = (int(top["us"]), int(top["partition"]), int(top["offset"]), bool(top["active"]))
+        if last is None or cand[:3] > last[:3]:
+            last = cand
+            covered = [t for t, u in pending.items() if u <= last[0]]
+            for t in covered:
+                del pending[t]
+            counted += len(covered)
+    bound = None if last is None else last[0]
+    tasks = pdf[pdf["side"] == 0].sort_values(["batch_id", "us"], ascending=[True, False])
+    if len(tasks):
+        t_min = int(tasks["us"].min())
+        first_task = t_min if first_task is None else min(first_task, t_min)
+    for task_id, old, new in zip(tasks["task_id"], tasks["old_us"], tasks["us"]):
+        if pd.isna(task_id):
+            continue
+        task_id, new = int(task_id), int(new)
+        if pd.isna(old):
+            if bound is not None and new <= bound:
+                counted += 1
+            else:
+                pending[task_id] = new
+        elif bound is not None and int(old) <= bound:
+            continue
+        elif bound is not None and new <= bound:
+            pending.pop(task_id, None)
+            counted += 1
+        else:
+            pending[task_id] = new
+    ids = sorted(pending)
+    state.update((counted, ids, [pending[i] for i in ids], first_task,
+                  *(last if last is not None else (None, None, None, None))))
+    if last is None or first_task is None or first_task > last[0]:
+        return
+    n = counted if last[3] else 0
+    yield pd.DataFrame({"key": [driver], "value": [n if n else None]}).astype({"value": "Int64"})

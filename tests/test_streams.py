@@ -83,3 +83,13 @@ def test_materialized_table_equals_batch_and_replay_is_idempotent(spark, tiny):
     publish_batch(changes, table, 0)
     publish_batch(changes, table, 0)
     assert_same_rows(snapshot(spark, table), expected)
+
+
+def test_split_state_flagship_stream_equals_batch(spark, tiny, odd):
+    for tables in (tiny, odd):
+        def run(base, tasks, shifts):
+            jobs.active_drivers_split_stream(spark, tasks, shifts, os.path.join(base, "work"),
+                                             os.path.join(base, "table"))
+        base = run_in_waves(spark, tables, ["task_log", "shift_log"], run)
+        assert_same_rows(snapshot(spark, os.path.join(base, "table")),
+                         drivers.active_drivers(spark, tables).toPandas())
