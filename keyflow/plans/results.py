@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from keyflow.functions.codecs import lenient_long, utf8_text
 from keyflow.operators.decode import decode_count_records_flagged
 from keyflow.operators.tables import latest_per_key
+from keyflow.session import run_dir
+from keyflow.sinks.files import export_json
 from keyflow.sources.logs import read_log, records, subscribe, subscribe_pattern, table_path
 
 RESULTS = "result_log"
@@ -81,9 +83,14 @@ def table_snapshot(spark: SparkSession, tables: str, instant: str | None = None)
 
 
 def snapshot_json_export(spark: SparkSession, tables: str) -> DataFrame:
-    """The current driver table as JSON objects with fields key and value."""
-    snap = table_snapshot(spark, tables)
-    return snap.select(F.to_json(F.struct("key", "value")).alias("json"))
+    """The current driver table exported as JSON objects with fields key and value.
+
+    The objects are written as JSON-lines files to a fresh export folder and
+    read back from it.
+    """
+    folder = run_dir(spark, "snapshot-json")
+    export_json(table_snapshot(spark, tables), folder)
+    return spark.read.text(folder).select(F.col("value").alias("json"))
 
 
 def change_feed(spark: SparkSession, tables: str, topic: str = DRIVER_TABLE_TOPIC) -> DataFrame:

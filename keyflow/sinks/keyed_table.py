@@ -27,18 +27,30 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def publish_batch(changes: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch of changes (``key, partition, offset, timestamp, value``) atomically."""
-    spark = changes.sparkSession
-    compact = latest_per_key(changes.select(*CHANGE_COLUMNS), ["key"], ["value"])
-    staging = f"{table_dir}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-    compact.write.mode("overwrite").parquet(staging)
-    fs, final, jvm = _fs(spark, f"{table_dir}/batch_id={batch_id}")
+def publish_folder(df: DataFrame, folder: str, batch_id: int) -> bool:
+    """Write ``df`` as ``folder/batch_id=N`` atomically, once.
+
+    The rows go to a staging folder and are renamed into place when complete.
+    A batch already published is left as it is (a replayed micro-batch holds
+    the same rows), so readers never see half of a batch or a batch twice.
+    Returns whether this call published it.
+    """
+    spark = df.sparkSession
+    fs, final, jvm = _fs(spark, f"{folder}/batch_id={batch_id}")
     if fs.exists(final):
-        fs.delete(final, True)
+        return False
+    staging = f"{folder}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("overwrite").parquet(staging)
     fs.mkdirs(final.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
-        raise OSError(f"could not publish batch {batch_id} of {table_dir}")
+        raise OSError(f"could not publish batch {batch_id} of {folder}")
+    return True
+
+
+def publish_batch(changes: DataFrame, table_dir: str, batch_id: int) -> bool:
+    """Publish one batch of changes (``key, partition, offset, timestamp, value``) of a keyed table."""
+    compact = latest_per_key(changes.select(*CHANGE_COLUMNS), ["key"], ["value"])
+    return publish_folder(compact, table_dir, batch_id)
 
 
 def batch_writer(table_dir: str):

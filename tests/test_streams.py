@@ -93,3 +93,33 @@ def test_split_state_flagship_stream_equals_batch(spark, tiny, odd):
         base = run_in_waves(spark, tables, ["task_log", "shift_log"], run)
         assert_same_rows(snapshot(spark, os.path.join(base, "table")),
                          drivers.active_drivers(spark, tables).toPandas())
+
+
+def test_change_feed_published_and_followed(spark, tiny):
+    topic = "driver-activity-qstore2-changelog"
+    base = tempfile.mkdtemp(prefix="keyflow-feed-")
+    res = os.path.join(base, "results")
+    land_log(read_log(spark, table_path(tiny, "result_log")), res, files=3)
+    feed = os.path.join(base, "feed")
+    for _ in range(2):
+        jobs.change_feed_stream(spark, res, topic, feed, os.path.join(base, "cp"))
+    follower = jobs.follow_feed(spark, feed).drop("batch_id")
+    out = os.path.join(base, "followed")
+    from keyflow.streaming.runner import run_available
+    run_available(follower, os.path.join(base, "cp2"), "append", sink_path=out)
+    assert_same_rows(spark.read.parquet(out), results.change_feed(spark, tiny).toPandas())
+
+
+def test_queue_ingest_stream_equals_batch(spark, tiny):
+    from keyflow.plans import queues
+    base = tempfile.mkdtemp(prefix="keyflow-queue-")
+    landed = os.path.join(base, "landed")
+    spark.read.parquet(table_path(tiny, "queue_messages")).repartition(3).write.parquet(landed)
+    log = os.path.join(base, "log")
+    for _ in range(2):
+        jobs.queue_ingest_stream(spark, landed, ["dispatch.tasks"], "tasks", log, os.path.join(base, "cp"))
+    got = spark.read.option("basePath", log).parquet(f"{log}/topic=tasks/batch_id=*").drop("batch_id")
+    want = queues.queue_ingest(spark, tiny)
+    assert got.count() == want.count()
+    cols = ["seq", "value", "timestamp"]
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
