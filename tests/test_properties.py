@@ -96,6 +96,7 @@ def test_partitioning_does_not_change_word_counts(spark, tiny):
 
 
 def test_copies_are_counted_once(spark):
+    # Made-up text records for this test, one of them copied verbatim.
     rows = [rec("q-in5", 0, 0, t(0), None, "a b a"), rec("q-in5", 0, 0, t(0), None, "a b a"),
             rec("q-in5", 0, 1, t(0), None, "a b a")]
     counts = {r.word: r["count"] for r in text.count_words_of(distinct_records(log_df(spark, rows))).collect()}

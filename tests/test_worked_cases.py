@@ -81,6 +81,7 @@ def shift(offset, ts, driver, start, end=None, partition=0):
 
 
 def test_active_drivers_worked_case(spark):
+    # Made-up drivers, tasks and shifts for this test.
     # Times 1..7 of the flagship's worked case; shift events start at time 0 and stay open unless ended.
     tasks = [task(1, 2, "A", 1), task(2, 2, "A", 2), task(3, 2, "A", 2), task(4, 4, "B", 3), task(5, 4, "A", 4),
              rec("tasks", 0, 6, t(4), "9", {"task_id": 9, "user_id": None}), task(7, 6, "B", 5)]
@@ -161,6 +162,7 @@ def test_lenient_values(spark):
 
 
 def test_task_decoding(spark):
+    # Made-up payloads for this test; several are deliberately broken or mistyped.
     rows = [rec("tasks", 0, 0, t(0), "1", "{bad"), rec("tasks", 0, 1, t(0), "7", '{"task_id":"7"}'),
             rec("tasks", 0, 2, t(0), "8", '{"task_id":8,"user_id":42,"eta_minutes":3}'),
             rec("tasks", 0, 3, t(0), "9", None), rec("tasks", 0, 4, t(0), "10", '{"task_id":true}'),
