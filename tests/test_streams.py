@@ -123,3 +123,12 @@ def test_queue_ingest_stream_equals_batch(spark, tiny):
     assert got.count() == want.count()
     cols = ["seq", "value", "timestamp"]
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+
+
+def test_word_count_stream_with_copy_horizon(spark, tiny):
+    def run(base, lines):
+        jobs.word_count_stream(spark, lines, os.path.join(base, "table"), os.path.join(base, "cp"),
+                               copy_horizon="60 days")
+    base = run_in_waves(spark, tiny, ["line_log"], run)
+    got = snapshot(spark, os.path.join(base, "table")).select(F.col("key").alias("word"), F.col("value").alias("count"))
+    assert_same_rows(got, text.word_count(spark, tiny).toPandas())

@@ -64,3 +64,19 @@ def test_windowed_stream_never_exceeds_batch_and_keeps_in_time_records(spark, ti
     batch = text.windowed_word_count(spark, tiny).select("word", "start", "count")
     # One micro-batch: the watermark has not moved yet, so nothing is late and the counts are equal.
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_windowed_stream_drops_records_older_than_the_delay(spark):
+    from helpers import log_df, rec, t
+    # Made-up text records for this test: one batch reaches day 10, the next brings days 9.5 and 5.
+    day = 86400
+    base = tempfile.mkdtemp(prefix="keyflow-late-")
+    lines = os.path.join(base, "lines")
+    land_log(log_df(spark, [rec("q-in5", 0, 0, t(10 * day), None, "fresh")]), lines, files=1)
+    jobs.windowed_word_count_stream(spark, lines, os.path.join(base, "table"), os.path.join(base, "cp"))
+    land_log(log_df(spark, [rec("q-in5", 0, 1, t(9.5 * day), None, "late"),
+                            rec("q-in5", 0, 2, t(5 * day), None, "stale")]), lines, files=1)
+    jobs.windowed_word_count_stream(spark, lines, os.path.join(base, "table"), os.path.join(base, "cp"))
+    key = F.from_json("key", "word string, start timestamp")
+    words = {r.word for r in snapshot(spark, os.path.join(base, "table")).select(key["word"].alias("word")).collect()}
+    assert words == {"fresh", "late"}
