@@ -9,7 +9,7 @@ spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.running import running_sums, time_bucket
@@ -60,10 +60,6 @@ def asof_lookup(stream: DataFrame, changes: DataFrame, key: str, bucket_seconds:
     The latest change is carried across time buckets, so a hot key is spread
     over many tasks.
     """
-    from pyspark.sql import Window
-
-    from keyflow.operators.running import time_bucket
-
     payload = [c for c in stream.columns if c not in (key, "ts", "partition", "offset")]
     ch = changes.select(key, "ts", F.lit(0).alias("side"), "partition", "offset",
                         F.struct(F.col("value").alias("v")).alias("_change"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -73,8 +74,6 @@ def ship_package(spark: SparkSession) -> None:
     need the package there; this zips it and adds it with ``addPyFile``, as
     ``spark-submit --py-files`` would.
     """
-    import shutil
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
