@@ -152,7 +152,11 @@ def active_drivers_as_of(spark: SparkSession, tables: str, instant: str = "2026-
 
 
 def active_drivers_wall_clock(spark: SparkSession, tables: str) -> DataFrame:
-    """The flagship with every shift judged against the processing clock, as first run."""
+    """The flagship with every shift judged against the processing clock instead of the record time.
+
+    Rows depend on when the job runs: a shift is active when the clock, not
+    its event, lies inside it.
+    """
     return active_drivers_from(task_events(spark, tables, once=False),
                                shift_events(spark, tables, judge_at=F.current_timestamp(), once=False))
 
@@ -248,7 +252,7 @@ def shift_latest_state(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def custom_keyed_fold(spark: SparkSession, tables: str) -> DataFrame:
-    """The original roster reduce over shift activity flags, first zero stored."""
+    """The ordered roster reduce over shift activity flags, in which a first zero is stored."""
     flags = shift_activity_flags(spark, tables).where(F.col("key").isNotNull())
     return fold_zero_deletes(flags.withColumn("v", F.col("active").cast("long")))
 
