@@ -337,3 +337,31 @@ def interval_pairs(tasks: DataFrame, active_shifts: DataFrame, within_seconds: i
 def stream_interval_join(spark: SparkSession, tables: str) -> DataFrame:
     """Each active shift event paired with its driver's task events within one hour."""
     return interval_pairs(task_events(spark, tables), _active_shifts(spark, tables))
+
+
+def shift_hours_per_driver(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours each driver spent on shift per UTC day, from the latest known bounds of each shift.
+
+    Shifts with both bounds known (end after start) are cut at day
+    boundaries; overlapping pieces of one driver on one day are merged, so an
+    hour covered by two shifts counts once.  Each (driver, day) is merged on
+    its own, so a driver on shift around the clock is spread over its days.
+    """
+    state = shift_latest_state(spark, tables).where(
+        F.col("user_id").isNotNull() & F.col("start_shift").isNotNull() & F.col("end_shift").isNotNull()
+        & (F.col("end_shift") > F.col("start_shift")))
+    last_instant = F.col("end_shift") - F.expr("INTERVAL 1 MICROSECOND")
+    days = state.select(F.col("user_id").alias("driver"), "start_shift", "end_shift",
+                        F.explode(F.sequence(F.to_date("start_shift"), F.to_date(last_instant))).alias("day"))
+    day_start = F.to_timestamp(F.col("day"))
+    day_end = F.to_timestamp(F.date_add(F.col("day"), 1))
+    pieces = days.select("driver", "day", F.greatest("start_shift", day_start).alias("s"),
+                         F.least("end_shift", day_end).alias("e"))
+    w = Window.partitionBy("driver", "day").orderBy("s", "e")
+    reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    islands = (pieces.withColumn("_new", (reach.isNull() | (F.col("s") > reach)).cast("int"))
+                     .withColumn("_island", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    merged = islands.groupBy("driver", "day", "_island").agg(F.min("s").alias("s"), F.max("e").alias("e"))
+    seconds = F.unix_micros("e") - F.unix_micros("s")
+    return (merged.groupBy(F.col("driver").alias("key"), "day")
+                  .agg((F.sum(seconds) / F.lit(3_600_000_000)).alias("hours")))

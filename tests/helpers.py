@@ -70,6 +70,8 @@ def _norm_value(v):
         return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time())
     if isinstance(v, float) and v.is_integer():
         return int(v)
     if isinstance(v, np.ndarray):
