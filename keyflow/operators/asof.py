@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.running import running_sums, time_bucket
+from keyflow.operators.running import BUCKET_SECONDS, running_sums, time_bucket
 
 
 def counts_before(events: DataFrame, probes: DataFrame, key: str, weights: list[str],
-                  event_side: int, bucket_seconds: int = 3600,
+                  event_side: int, bucket_seconds: int = BUCKET_SECONDS,
                   side_before_position: bool = True, distinct: bool = False) -> DataFrame:
     """Add to each probe the sum of each weight over events ordered before it.
 
@@ -50,7 +50,7 @@ def counts_before(events: DataFrame, probes: DataFrame, key: str, weights: list[
     return result
 
 
-def asof_lookup(stream: DataFrame, changes: DataFrame, key: str, bucket_seconds: int = 3600) -> DataFrame:
+def asof_lookup(stream: DataFrame, changes: DataFrame, key: str, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Join each stream row to the table value of its key as of the row's time.
 
     ``changes`` holds ``key, ts, partition, offset, value`` (a null value is a

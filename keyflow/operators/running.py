@@ -20,6 +20,12 @@ def time_bucket(ts: Column, width_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(width_seconds * 1_000_000)).cast("long")
 
 
+# Width of the time buckets that cut a key's order.  A bucket is sorted by one
+# task, so it bounds how much of a hot key meets in one place; the per-bucket
+# totals table grows as buckets narrow.
+BUCKET_SECONDS = 900
+
+
 def _bucketed(df: DataFrame, keys: list[str], bucket: Column, distinct: bool = False) -> DataFrame:
     """Rows tagged with their bucket and hash-partitioned by (key, bucket).
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.asof import counts_before
-from keyflow.operators.running import previous_row
+from keyflow.operators.running import BUCKET_SECONDS, previous_row
 
 
 def latest_per_key(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
@@ -62,7 +62,7 @@ def latest_nonzero(events: DataFrame) -> DataFrame:
     return last.where(F.col("value") != 0)
 
 
-def fold_zero_deletes(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def fold_zero_deletes(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """The exact ordered reduce where a first 0 is stored and a later 0 deletes.
 
     ``events`` holds ``key, ts, partition, offset, v``.  Folding v over a key's

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.shifts import is_active
 from keyflow.operators.asof import counts_before
+from keyflow.operators.running import BUCKET_SECONDS
 from keyflow.operators.decode import accepted, decode_shifts_flagged, decode_tasks_flagged
 from keyflow.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 from keyflow.operators.tables import fold_zero_deletes
@@ -114,7 +115,7 @@ def _task_counts_at(tasks: DataFrame, shift_probes: DataFrame, bucket_seconds: i
                          bucket_seconds=bucket_seconds, distinct=True)
 
 
-def active_drivers_from(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = 3600,
+def active_drivers_from(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
                         broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Drivers whose last valued shift event is active, with the distinct tasks as of it.
 
@@ -161,7 +162,7 @@ def active_drivers_wall_clock(spark: SparkSession, tables: str) -> DataFrame:
                                shift_events(spark, tables, judge_at=F.current_timestamp(), once=False))
 
 
-def shift_task_counts(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def shift_task_counts(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every valued shift event with the distinct tasks of its driver as of it.
 
     The probes end in a distinct (dropping copies) so both branches of the

@@ -181,3 +181,13 @@ def test_event_times(spark):
     value, _ = time_field(F.col("raw"))
     got = [r.v for r in df.select(value.alias("v")).collect()]
     assert got[0] == got[1] is not None
+
+
+def test_flagship_fallback_without_broadcast_matches(spark, tiny, odd):
+    for tables in (tiny, odd):
+        tasks = drivers.task_events(spark, tables, once=False)
+        shifts = drivers.shift_events(spark, tables, once=False)
+        broadcast = drivers.active_drivers_from(tasks, shifts)
+        bucketed = drivers.active_drivers_from(tasks, shifts, bucket_seconds=600, broadcast_rows=0)
+        assert broadcast.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(broadcast).count() == 0
+        assert broadcast.count() > 0
