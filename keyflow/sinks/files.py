@@ -27,3 +27,11 @@ def write_text_lines(lines: DataFrame, folder: str, column: str = "line") -> str
     """Write one text line per row into ``folder`` (replacing it)."""
     lines.select(column).write.mode("overwrite").text(folder)
     return folder
+
+
+def write_kafka(records: DataFrame, servers: str, options: dict | None = None) -> None:
+    """Write keyed records (``topic``, ``key``, ``value`` bytes) to Kafka (needs the Kafka connector)."""
+    w = records.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers)
+    for k, v in (options or {}).items():
+        w = w.option(k, v)
+    w.save()
