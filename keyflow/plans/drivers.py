@@ -263,30 +263,36 @@ def _active_shifts(spark: SparkSession, tables: str, once: bool = True) -> DataF
             .select("driver", "ts", "partition", "offset"))
 
 
-def pair_counts_from(tasks: DataFrame, active_shifts: DataFrame, within_seconds: int = 3600) -> DataFrame:
+def pair_counts_from(tasks: DataFrame, active_shifts: DataFrame, within_seconds: int = 3600,
+                     splits: int = 4) -> DataFrame:
     """Per driver, the number of (active shift event, task event) pairs at most ``within`` apart.
 
-    Pairs are counted, never formed.  Time is cut into buckets ``within``
-    wide; the partners of a shift event in bucket b are all tasks of bucket b,
-    the tasks of bucket b-1 at or after ``ts - within`` and the tasks of
-    bucket b+1 at or before ``ts + within``.  Each shift event therefore sends
-    three probes (to b-1, b and b+1), and one sort of each (driver, bucket)
-    answers them all, so a hot driver with many tasks per hour costs a sort,
-    not a product.  Verbatim copies share driver and bucket and are dropped
-    inside the same partitions.
+    Pairs are counted, never formed.  Time is cut into buckets of
+    ``within / splits``.  For a shift event in bucket b, every task of the
+    buckets b-splits+1 .. b+splits-1 is a partner, and so are the tasks of
+    bucket b-splits at or after ``ts - within`` and those of bucket b+splits
+    at or before ``ts + within``.  Each shift event therefore sends one probe
+    to each of those 2 * splits + 1 buckets, and one sort of each (driver,
+    bucket) answers them all: a hot driver costs a sort of buckets a fraction
+    of the window wide, not a product.  Verbatim copies share driver and
+    bucket and are dropped inside the same partitions.
     """
-    width = within_seconds * 1_000_000
+    window_us = within_seconds * 1_000_000
+    if window_us % splits:
+        raise ValueError("within_seconds must split into whole microseconds")
+    width = window_us // splits
     span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(within_seconds))
     bucket = F.floor(F.unix_micros("ts") / width)
     ev = tasks.select("driver", "ts", F.lit(1).alias("side"), "partition", "offset",
                       bucket.alias("_b"), F.lit("task").alias("kind"))
     probes = active_shifts.select("driver", "ts", "partition", "offset", bucket.alias("_sb"))
     lo = probes.select("driver", (F.col("ts") - span).alias("ts"), F.lit(0).alias("side"), "partition", "offset",
-                       (F.col("_sb") - 1).alias("_b"), F.lit("lo").alias("kind"))
+                       (F.col("_sb") - splits).alias("_b"), F.lit("lo").alias("kind"))
     mid = probes.select("driver", "ts", F.lit(0).alias("side"), "partition", "offset",
-                        F.col("_sb").alias("_b"), F.lit("mid").alias("kind"))
+                        F.explode(F.sequence(F.col("_sb") - (splits - 1), F.col("_sb") + (splits - 1))).alias("_b"),
+                        F.lit("mid").alias("kind"))
     hi = probes.select("driver", (F.col("ts") + span).alias("ts"), F.lit(2).alias("side"), "partition", "offset",
-                       (F.col("_sb") + 1).alias("_b"), F.lit("hi").alias("kind"))
+                       (F.col("_sb") + splits).alias("_b"), F.lit("hi").alias("kind"))
     rows = ev.unionByName(lo).unionByName(mid).unionByName(hi).repartition("driver", "_b").distinct()
     is_task = (F.col("kind") == "task").cast("long")
     part = Window.partitionBy("driver", "_b")

@@ -191,3 +191,13 @@ def test_flagship_fallback_without_broadcast_matches(spark, tiny, odd):
         bucketed = drivers.active_drivers_from(tasks, shifts, bucket_seconds=600, broadcast_rows=0)
         assert broadcast.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(broadcast).count() == 0
         assert broadcast.count() > 0
+
+
+def test_pair_counts_do_not_depend_on_bucket_splits(spark, tiny, odd):
+    for tables in (tiny, odd):
+        tasks = drivers.task_events(spark, tables, once=False)
+        shifts = drivers._active_shifts(spark, tables, once=False)
+        base = {r.key: r.value for r in drivers.pair_counts_from(tasks, shifts, splits=1).collect()}
+        for splits in (2, 4, 9):
+            got = {r.key: r.value for r in drivers.pair_counts_from(tasks, shifts, splits=splits).collect()}
+            assert got == base, splits
