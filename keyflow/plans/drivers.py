@@ -317,24 +317,28 @@ def shift_task_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
     return pair_counts_from(task_events(spark, tables, once=False), _active_shifts(spark, tables, once=False))
 
 
-def interval_pairs(tasks: DataFrame, active_shifts: DataFrame, within_seconds: int = 3600) -> DataFrame:
+def interval_pairs(tasks: DataFrame, active_shifts: DataFrame, within_seconds: int = 3600,
+                   splits: int = 4) -> DataFrame:
     """Every (active shift event, task event) pair of a driver at most ``within`` apart.
 
-    The join key is (driver, time bucket of width ``within``): a task in bucket
-    b can only pair with shift events of buckets b-1, b and b+1, so each shift
-    event is sent to those three buckets and a hot driver's rows spread over
-    its buckets instead of meeting in one task.
+    The join key is (driver, time bucket ``within / splits`` wide): a task in
+    bucket x can only pair with shift events of buckets x-splits .. x+splits,
+    so each shift event is sent to those 2 * splits + 1 buckets and the exact
+    bound is checked after the join.  A hot driver's rows spread over buckets
+    a fraction of the window wide instead of meeting in one task.
     """
-    width = within_seconds * 1_000_000
+    window_us = within_seconds * 1_000_000
+    if window_us % splits:
+        raise ValueError("within_seconds must split into whole microseconds")
+    width = window_us // splits
     span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(within_seconds))
+    own = F.floor(F.unix_micros("ts") / width)
     s = active_shifts.select(
         "driver", F.col("ts").alias("shift_ts"), F.col("partition").alias("shift_partition"),
         F.col("offset").alias("shift_offset"),
-        F.explode(F.sequence(F.floor(F.unix_micros("ts") / width) - 1,
-                             F.floor(F.unix_micros("ts") / width) + 1)).alias("bucket"))
+        F.explode(F.sequence(own - splits, own + splits)).alias("bucket"))
     t = tasks.select("driver", F.col("ts").alias("task_ts"), F.col("partition").alias("task_partition"),
-                     F.col("offset").alias("task_offset"),
-                     F.floor(F.unix_micros("ts") / width).alias("bucket"))
+                     F.col("offset").alias("task_offset"), own.alias("bucket"))
     pairs = s.join(t, on=["driver", "bucket"], how="inner").where(
         F.col("task_ts").between(F.col("shift_ts") - span, F.col("shift_ts") + span))
     return pairs.select(F.col("driver").alias("key"), "shift_partition", "shift_offset",
