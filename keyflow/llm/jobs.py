@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.boilerplate import drop_boilerplate
 from keyflow.llm.bpe import decode_documents, encode_documents
 from keyflow.llm.curves import nearest_by_inner_product
 from keyflow.llm.jaccard import jaccard_groups
 from keyflow.llm.mixing import mix_sources
+from keyflow.llm.pii import find_personal_data
+from keyflow.llm.quality import quality_scores
+from keyflow.llm.secrets import find_secrets
 from keyflow.llm.sharding import shard_documents
+from keyflow.llm.simhash import fingerprint_documents
 from keyflow.llm.storage import read_table
 
 
@@ -45,3 +50,35 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the mix takes of every document."""
     return mix_sources(read_table(spark, folder, "documents"))
+
+
+def held_out(id_col: str = "doc_id"):
+    """Whether a labelled row is kept from learning: one in five, chosen by its id."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned from the labelled rows that are not held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return quality_scores(docs, labels).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def site_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many documents."""
+    return drop_boilerplate(read_table(spark, folder, "documents"), F.col("source"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document."""
+    return find_secrets(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document."""
+    return find_personal_data(read_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text."""
+    return fingerprint_documents(read_table(spark, folder, "documents"))
