@@ -246,9 +246,11 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     fronts = kept(texts.mapInArrow(rows, schema).join(classes.select(F.col("head").alias("id")).distinct(), "id", "left_semi"))
     entries = fronts.select("id", "n", F.explode(F.arrays_zip("keys", "rooms")).alias("x")) \
         .select("id", "n", F.col("x.keys").alias("key"), F.col("x.rooms").alias("room"))
-    heads = (entries.groupBy("key").agg(F.count("*").alias("length"), F.min_by(F.struct("id", "n", "room"), F.struct(-F.col("room"), "id")).alias("head"))
-             .where("length > 1"))
-    lists = kept(entries.join(heads.select("key", "head"), "key"))
+    # Most keys have one entry. Counting keys alone first keeps the entries of the others out of all that follows.
+    met = entries.groupBy("key").count().where("count > 1").select("key")
+    lists = kept(entries.join(met, "key"))
+    heads = lists.groupBy("key").agg(F.min(F.struct(-F.col("room"), "id", "n", "room")).alias("head"))
+    lists = lists.join(heads, "key")
 
     def fits(n1: str, room1: str, n2: str, room2: str):
         """Whether as many common shingles as both positions leave room for would link the two."""
