@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from keyflow.llm.storage import kept
 
 
+#: Links that one partition holds; few links then need few files and few tasks in every step.
+PARTITION_LINKS = 100_000
+
+
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Each edge (node, other) with the smallest id that the node is linked with."""
     smallest = edges.groupBy("node").agg(F.min("other").alias("least"))
@@ -28,10 +32,11 @@ def components(links: DataFrame) -> DataFrame:
         mark = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if mark == seen or not mark[0]:
             return edges.select("node", F.col("other").alias("component"))
-        seen = mark
-        both = edges.union(edges.select("other", "node"))
+        seen, parts = mark, -(-mark[0] // PARTITION_LINKS)
+        edges = edges.coalesce(parts)
+        both = edges.select(F.explode(F.array(F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))).alias("x")).select("x.*")
         large = (_to_smallest(both).where("other > node")
                  .select(F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct())
-        small = _to_smallest(large)
-        edges = kept(small.select("node", F.col("least").alias("other"))
-                     .union(small.where("other != least").select("other", "least")).distinct())
+        both = _to_smallest(large).select(F.explode(F.array(
+            F.struct("node", F.col("least").alias("other")), F.struct(F.col("other").alias("node"), F.col("least").alias("other")))).alias("x"))
+        edges = kept(both.select("x.*").where("node != other").distinct().coalesce(parts))
