@@ -16,7 +16,7 @@ MOST_REPEATS = 2
 BLOCK_WORDS = 8
 SHARDS = 16
 #: Documents whose places in the seeded order are worked out together.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def word_count(text: str) -> Column:
