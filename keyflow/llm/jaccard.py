@@ -124,9 +124,12 @@ def _boundary(profile: DataFrame, percent: int) -> int:
 
 
 def _postings(width: int, percent: int, small: int, frequent):
-    """Per document the keys it meets others on, each with the most shingles that can be common there."""
+    """Per document the keys it meets others on: leading shingles in order, and subsets with their room.
+
+    The room is the most shingles that can be common where two sets first meet on a key.
+    """
     schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("keys", pa.list_(pa.int64())),
-                        ("rooms", pa.list_(pa.int32()))])
+                        ("subsets", pa.list_(pa.int64())), ("rooms", pa.list_(pa.int64()))])
 
     def ordered(s: np.ndarray, front: int) -> np.ndarray:
         known, counts = frequent.value
@@ -140,19 +143,17 @@ def _postings(width: int, percent: int, small: int, frequent):
             s = rare
         return s[:front]
 
-    def keys(s: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        n = len(s)
+    def keys(s: np.ndarray) -> dict:
+        n, found = len(s), {}
         front = _front(n, percent)
         head = ordered(s, front + 1)
-        found, rooms = [], []
         if n <= small:
             first, second = np.array(list(combinations(range(len(head)), 2)), dtype=np.int64).reshape(-1, 2).T
-            found.append(mix(np.minimum(head[first], head[second]) * np.uint64(3) + mix(np.maximum(head[first], head[second]))))
-            rooms.append(n - second + 1)
+            low, high = np.minimum(head[first], head[second]), np.maximum(head[first], head[second])
+            found |= {"subsets": mix(low * np.uint64(3) + mix(high)).view(np.int64), "rooms": n - second + 1}
         if 100 * n > percent * small:
-            found.append(head[:front])
-            rooms.append(n - np.arange(front))
-        return np.concatenate(found).view(np.int64), np.concatenate(rooms).astype(np.int32)
+            found["keys"] = head[:front].view(np.int64)
+        return found
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,11 +161,10 @@ def _postings(width: int, percent: int, small: int, frequent):
             for doc, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), width), strict=True):
                 # Where an added shingle already breaks the limit, only equal sets are linked.
                 if doc is not None and 100 * len(s) >= percent * (len(s) + 1):
-                    found, rooms = keys(s)
-                    out.append({"id": doc, "n": len(s), "keys": found, "rooms": rooms})
+                    out.append({"id": doc, "n": len(s)} | keys(s))
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
-    return rows, "id long, n long, keys array<long>, rooms array<int>"
+    return rows, "id long, n long, keys array<long>, subsets array<long>, rooms array<long>"
 
 
 def _sets(width: int, wanted):
@@ -244,8 +244,8 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     frequent = spark.sparkContext.broadcast(_frequent(profile))
     rows, schema = _postings(width, percent, small, frequent)
     fronts = kept(texts.mapInArrow(rows, schema).join(classes.select(F.col("head").alias("id")).distinct(), "id", "left_semi"))
-    entries = fronts.select("id", "n", F.explode(F.arrays_zip("keys", "rooms")).alias("x")) \
-        .select("id", "n", F.col("x.keys").alias("key"), F.col("x.rooms").alias("room"))
+    entries = (fronts.select("id", "n", F.posexplode("keys").alias("at", "key")).select("id", "n", "key", (F.col("n") - F.col("at")).alias("room"))
+               .union(fronts.select("id", "n", F.explode(F.arrays_zip("subsets", "rooms")).alias("x")).select("id", "n", "x.subsets", "x.rooms")))
     # Most keys have one entry. Counting keys alone first keeps the entries of the others out of all that follows.
     met = entries.groupBy("key").count().where("count > 1").select("key")
     lists = kept(entries.join(met, "key"))
