@@ -81,28 +81,37 @@ class Neighbours:
 
 
 def fit_neighbours(counts: np.ndarray, labels: np.ndarray) -> Neighbours:
-    """The latent space of labelled documents' term weights: their leading singular directions."""
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
-    rows = counts * weights
-    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-    _, directions = np.linalg.eigh(rows.T @ rows)
-    model = Neighbours(weights.astype(np.float32), directions[:, -DIMENSIONS:].astype(np.float32), np.zeros((0, DIMENSIONS)), labels)
-    model.vectors = model.project(counts.astype(np.float32))
+    """The latent space of labelled documents' term weights: their leading singular directions.
+
+    Rows are taken in blocks, so that little more than ``counts`` itself is held at a time.
+    """
+    blocks = [slice(i, i + BLOCK_DOCS) for i in range(0, len(counts), BLOCK_DOCS)]
+    weights = (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 0.1).astype(np.float32)
+    products = np.zeros((TERMS, TERMS), dtype=np.float32)
+    for block in blocks:
+        rows = counts[block].astype(np.float32) * weights
+        rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+        products += rows.T @ rows
+    _, directions = np.linalg.eigh(products)
+    model = Neighbours(weights, directions[:, -DIMENSIONS:].copy(), np.zeros((0, DIMENSIONS)), labels)
+    model.vectors = np.concatenate([model.project(counts[block].astype(np.float32)) for block in blocks])
     return model
 
 
 def _labelled(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Term weights and labels of the labelled documents (``id``, ``label``); at most LABELLED_ROWS of them."""
 
-    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row.astype(np.float16).tobytes() for block in term_counts(batch.column(1).to_pylist()) for row in block]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["label", "terms"])
 
     chosen = labels.orderBy(F.xxhash64("id"), "id", "label").limit(LABELLED_ROWS)
-    table = docs.join(F.broadcast(chosen), "id").select("label", "text").mapInArrow(terms, "label double, terms binary").toArrow()
-    counts = np.frombuffer(b"".join(table["terms"].to_pylist()), dtype=np.float16).reshape(-1, TERMS)
-    return counts.astype(np.float32), table["label"].to_numpy()
+    table = docs.join(F.broadcast(chosen), "id").select("label", "text").mapInArrow(weighted, "label double, terms binary").toArrow()
+    counts = np.zeros((len(table), TERMS), dtype=np.float16)
+    for row, terms in enumerate(table["terms"]):
+        counts[row] = np.frombuffer(terms.as_buffer(), dtype=np.float16)
+    return counts, table["label"].to_numpy()
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
