@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -44,12 +45,15 @@ def scratch_dir(spark: SparkSession) -> str:
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
     Only when the session names none (a local run) is a fresh folder made and
-    registered as the checkpoint directory.
+    registered as the checkpoint directory. On a cluster a local folder would be
+    lost with its machine, so a session without a shared one is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="keyflow-")
         spark.sparkContext.setCheckpointDir(root)
