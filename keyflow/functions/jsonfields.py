@@ -1,13 +1,14 @@
 """Field rules for decoding JSON payloads with fixed schemas.
 
-Payloads are parsed once with ``from_json`` against a "raw" schema: integer and
-time fields are captured as their JSON text, and text fields as VARIANT so
-their JSON type stays visible.  The rules below then turn each raw field into
+Payloads are parsed once with ``from_json`` against a "raw" schema: integer
+fields are captured as their JSON text; text and time fields, and the elements of
+lists, as VARIANT so that their JSON type stays visible.  The rules below then turn each raw field into
 its typed value and flag fields that break the rules:
 
 * integer fields take a JSON integer or a string holding a decimal integer;
 * text fields take a string, or a number written as its decimal text;
-* time fields take ISO-8601 text with a zone, or an integer of epoch ms;
+* time fields take ISO-8601 text with a zone, or a JSON integer of epoch ms;
+* lists of text take strings only;
 * a missing field or JSON null gives null; anything else rejects the record.
 """
 
@@ -27,10 +28,10 @@ def raw_type(field: T.DataType) -> T.DataType:
     """The type a field is captured as before the rules are applied."""
     if isinstance(field, T.StructType):
         return T.StructType([T.StructField(f.name, raw_type(f.dataType)) for f in field.fields])
-    if isinstance(field, T.StringType):
+    if isinstance(field, (T.StringType, T.TimestampType)):
         return T.VariantType()
     if isinstance(field, T.ArrayType):
-        return field
+        return T.ArrayType(T.VariantType())
     return T.StringType()
 
 
@@ -42,7 +43,7 @@ def raw_schema(schema: T.StructType, corrupt_column: str = "_corrupt_record") ->
 
 def parse_raw(text: Column, schema: T.StructType) -> Column:
     """Parse JSON text against the capture schema of ``schema``."""
-    return F.from_json(text, raw_schema(schema), {"mode": "PERMISSIVE",
+    return F.from_json(text, raw_schema(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                                                  "columnNameOfCorruptRecord": "_corrupt_record"})
 
 
@@ -66,13 +67,26 @@ def text_field(raw: Column) -> tuple[Column, Column]:
 
 
 def time_field(raw: Column) -> tuple[Column, Column]:
-    """(value, bad) for a time field captured as text."""
-    value = (F.when(raw.rlike(_INTEGER_TEXT), F.timestamp_millis(raw.try_cast("long")))
-              .when(raw.rlike(_ISO_INSTANT), F.try_to_timestamp(raw)))
-    bad = raw.isNotNull() & value.isNull()
+    """(value, bad) for a time field captured as VARIANT."""
+    json, text = F.to_json(raw), F.try_variant_get(raw, "$", "string")
+    value = (F.when(json.rlike(_INTEGER_TEXT), F.timestamp_millis(json.try_cast("long")))
+              .when(json.startswith('"') & text.rlike(_ISO_INSTANT), F.try_to_timestamp(text)))
+    bad = raw.isNotNull() & value.isNull() & (json != "null")
     return value, bad
 
 
+def text_list(raw: Column) -> tuple[Column, Column]:
+    """(value, bad) for a list of text captured as VARIANT elements."""
+    value = F.transform(raw, lambda x: F.try_variant_get(x, "$", "string"))
+    bad = F.exists(raw, lambda x: x.isNotNull() & ~F.to_json(x).rlike('^("|null$)'))
+    return value, F.coalesce(bad, F.lit(False))
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether the whole text is a single JSON value, with nothing after it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def typed_fields(raw: Column, schema: T.StructType,
                  zero_if_null: tuple[str, ...] = ()) -> tuple[list[Column], Column]:
     """Apply the field rules to every field of a parsed struct.
@@ -98,7 +112,7 @@ def typed_fields(raw: Column, schema: T.StructType,
         elif isinstance(dt, T.TimestampType):
             value, bad = time_field(sub)
         elif isinstance(dt, T.ArrayType):
-            value, bad = sub, None
+            value, bad = text_list(sub)
         else:
             raise TypeError(f"unsupported field type {dt}")
         cols.append(value.alias(f.name))

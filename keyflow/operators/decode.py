@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions.codecs import is_long_bytes, long_from_bytes, long_to_bytes, utf8_text
-from keyflow.functions.jsonfields import parse_raw, typed_fields
+from keyflow.functions.jsonfields import is_one_value, parse_raw, typed_fields
 from keyflow.schemas import SHIFT_EVENT, TASK
 
 # Long fields of a shift event that read as 0 when missing or null.
@@ -27,15 +27,15 @@ def decode_json_text(df: DataFrame, text: Column, schema: T.StructType,
     """Decode a JSON text column against a fixed schema.
 
     Keeps the ``keep`` columns, adds the typed fields and a ``_bad`` flag that
-    is true when the text is null, is not a JSON object, is malformed, or any
+    is true when the text is null, is anything but one JSON object, or any
     field breaks its rule.  The payload is parsed once per row.
     """
     # The parse sits inside a one-element generator so that Catalyst cannot copy
     # the parser into the filters that later split accepted rows from rejects.
-    parsed = df.select(*keep, text.isNull().alias("_null"),
+    parsed = df.select(*keep, (~is_one_value(text)).alias("_other"),
                        F.explode(F.array(parse_raw(text, schema))).alias("_raw"))
     cols, bad = typed_fields(F.col("_raw"), schema, zero_if_null)
-    rejected = (F.col("_null") | F.col("_raw").isNull()
+    rejected = (F.col("_other") | F.col("_raw").isNull()
                 | F.col("_raw")["_corrupt_record"].isNotNull() | bad)
     return parsed.select(*keep, F.coalesce(rejected, F.lit(False)).alias("_bad"), *cols)
 
@@ -111,6 +111,7 @@ def encode_tasks_json(tasks: DataFrame) -> DataFrame:
     return tasks.select("partition", "offset", F.to_json(payload, {
         "ignoreNullFields": "false",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
+        "timeZone": "UTC",
     }).alias("json"))
 
 

@@ -1,6 +1,7 @@
 """Worked cases for the operators, on small inputs built here (ties, bounds, tombstones, bad JSON)."""
 
 import datetime as dt
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from keyflow.operators.asof import asof_lookup
 from keyflow.operators.decode import decode_tasks
 from keyflow.operators.tables import fold_zero_deletes, latest_nonzero
 from keyflow.plans import drivers, tables as task_tables, text
+from keyflow.session import scratch_dir
 from keyflow.sources.logs import distinct_records
 
 from helpers import log_df, rec, t, write_tables
@@ -176,9 +178,32 @@ def test_task_decoding(spark):
         (7, "malformed"), (8, "malformed")]
 
 
+def test_only_one_strict_json_object_is_decoded(spark):
+    # Deliberately broken payloads, made up for the test.
+    broken = ['{"task_id":2} trailing', '{"task_id":9}{"task_id":10}', "{'task_id':3}", '{"team_ids":[1,2]}',
+              '{"team_ids":[{"a":1}]}', '{"last_assigned_time":"1772409600000"}', '[{"task_id":1}]', "7"]
+    sound = [' {"task_id":"4","team_ids":["1",null]}\n', '{"last_assigned_time":1772409600000}', '{"last_assigned_time":null}']
+    rows = [rec("tasks", 0, i, t(i), str(i), text) for i, text in enumerate(broken + sound)]
+    good, bad = decode_tasks(log_df(spark, rows))
+    assert sorted(r.offset for r in bad.collect()) == list(range(len(broken)))
+    times = {r.offset: (r.team_ids, r.last_assigned_time) for r in good.collect()}
+    assert times == {8: (["1", None], None), 9: (None, t(0)), 10: (None, None)}
+
+
+def test_a_cluster_needs_shared_storage():
+    session = MagicMock()
+    session.conf.get.return_value = None
+    session.sparkContext._jsc.sc().getCheckpointDir().isDefined.return_value = False
+    session.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError):
+        scratch_dir(session)
+    session.conf.get.return_value = "hdfs:///shared"
+    assert scratch_dir(session) == "hdfs:///shared"
+
+
 def test_event_times(spark):
-    df = spark.createDataFrame([("1537960739175",), ("2018-09-26T11:18:59.175Z",)], "raw string")
-    value, _ = time_field(F.col("raw"))
+    df = spark.createDataFrame([("1537960739175",), ('"2018-09-26T11:18:59.175Z"',)], "raw string")
+    value, _ = time_field(F.parse_json("raw"))
     got = [r.v for r in df.select(value.alias("v")).collect()]
     assert got[0] == got[1] is not None
 
