@@ -18,10 +18,9 @@ from keyflow.functions.shifts import is_active
 from keyflow.operators.asof import counts_before
 from keyflow.operators.running import BUCKET_SECONDS
 from keyflow.operators.decode import accepted, decode_shifts_flagged, decode_tasks_flagged
-from keyflow.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
 from keyflow.operators.tables import fold_zero_deletes
 from keyflow.schemas import SHIFT_EVENT, TASK
-from keyflow.sources.logs import read_log, records, spread, table_path
+from keyflow.sources.logs import read_log, records, table_path
 
 TASKS, SHIFTS = "task_log", "shift_log"
 RECORD_COLUMNS = ["key", "value", "timestamp"]
@@ -39,8 +38,7 @@ def _records(spark: SparkSession, tables: str, name: str, until=None, dedupe: bo
     if dedupe:
         recs = records(spark, table_path(tables, name), RECORD_COLUMNS)
     else:
-        recs = spread(read_log(spark, table_path(tables, name))
-                      .select("topic", "partition", "offset", *RECORD_COLUMNS))
+        recs = read_log(spark, table_path(tables, name)).select("topic", "partition", "offset", *RECORD_COLUMNS)
     bound = _instant(until)
     return recs if bound is None else recs.where(F.col("timestamp") <= bound)
 
@@ -115,8 +113,7 @@ def _task_counts_at(tasks: DataFrame, shift_probes: DataFrame, bucket_seconds: i
                          bucket_seconds=bucket_seconds, distinct=True)
 
 
-def active_drivers_from(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = BUCKET_SECONDS,
-                        broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def active_drivers_from(tasks: DataFrame, shifts: DataFrame) -> DataFrame:
     """Drivers whose last valued shift event is active, with the distinct tasks as of it.
 
     A shift event is valued when its driver had a task event at or before it.
@@ -124,19 +121,14 @@ def active_drivers_from(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int
     event is the last shift event when that one is valued.  Its count is the
     number of distinct task ids first seen at or before it.
 
-    The last shift events form a table of one row per driver.  When its size
-    check allows, it is broadcast to the earliest task times, which stay
-    partitioned by (driver, task_id) so a hot driver never meets in one task;
-    otherwise the counts come from time-bucketed running sums.
+    The last shift events have one row per driver, the earliest task times one
+    per driver and task. Adaptive execution broadcasts the former when they turn out
+    small, and otherwise splits a driver with very many tasks over several joins.
     """
     last = last_shift_events(shifts.select("driver", "ts", "partition", "offset", "active"))
-    last, small = checked_broadcast(last, broadcast_rows)
-    if small:
-        firsts = first_task_times(tasks).select("driver", F.col("ts").alias("task_ts"), "n", "any")
-        joined = firsts.join(last, "driver").where(F.col("task_ts") <= F.col("ts"))
-        counted = joined.groupBy("driver", "active").agg(F.sum("n").alias("n"), F.sum("any").alias("any"))
-    else:
-        counted = _task_counts_at(tasks, last, bucket_seconds)
+    firsts = first_task_times(tasks).select("driver", F.col("ts").alias("task_ts"), "n", "any")
+    joined = firsts.join(last, "driver").where(F.col("task_ts") <= F.col("ts"))
+    counted = joined.groupBy("driver", "active").agg(F.sum("n").alias("n"), F.sum("any").alias("any"))
     return (counted.where((F.col("any") > 0) & F.col("active") & (F.col("n") > 0))
                    .select(F.col("driver").alias("key"), F.col("n").cast("long").alias("value")))
 

@@ -14,7 +14,7 @@ from keyflow.operators.decode import (
     encode_tasks_json, rejects)
 from keyflow.operators.running import running_max_before
 from keyflow.schemas import RECORD_ID, TASK
-from keyflow.sources.logs import distinct_records, read_log, records, spread, subscribe, table_path
+from keyflow.sources.logs import distinct_records, read_log, records, subscribe, table_path
 from keyflow.sources.offsets import committed_positions, records_to_process
 
 TASKS, SHIFTS, LINES, RESULTS = "task_log", "shift_log", "line_log", "result_log"
@@ -57,14 +57,14 @@ def encode_json_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def _raw(spark: SparkSession, tables: str, name: str, columns: list[str]) -> DataFrame:
     """A log's records as they are stored (copies included), narrowed to ``columns``."""
-    return spread(read_log(spark, table_path(tables, name)).select(*RECORD_ID, *columns))
+    return read_log(spark, table_path(tables, name)).select(*RECORD_ID, *columns)
 
 
 def both_topics(spark: SparkSession, tables: str) -> DataFrame:
     """The task and shift logs read as one input (copies included)."""
     cols = ["key", "value", "timestamp"]
     both = read_log(spark, table_path(tables, TASKS)).unionByName(read_log(spark, table_path(tables, SHIFTS)))
-    return spread(subscribe(both, ["tasks", "shifts"]).select(*RECORD_ID, *cols))
+    return subscribe(both, ["tasks", "shifts"]).select(*RECORD_ID, *cols)
 
 
 def multi_topic_split(spark: SparkSession, tables: str) -> DataFrame:

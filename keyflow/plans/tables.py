@@ -9,7 +9,7 @@ from keyflow.functions.codecs import utf8_text
 from keyflow.operators.decode import decode_tasks_flagged
 from keyflow.operators.running import previous_row
 from keyflow.operators.tables import count_current_by_group, latest_per_key, regroup_deltas
-from keyflow.sources.logs import read_log, spread, table_path
+from keyflow.sources.logs import read_log, table_path
 
 TASKS = "task_log"
 
@@ -32,8 +32,8 @@ def task_table_log(spark: SparkSession, tables: str) -> DataFrame:
     rejected by the task decoder change nothing.  Payloads are decoded as
     stored; callers that need each record once drop copies on these narrow rows.
     """
-    recs = spread(read_log(spark, table_path(tables, TASKS)).where(F.col("key").isNotNull())
-                  .select("topic", "partition", "offset", "key", "value", "timestamp"))
+    recs = (read_log(spark, table_path(tables, TASKS)).where(F.col("key").isNotNull())
+            .select("topic", "partition", "offset", "key", "value", "timestamp"))
     flagged = decode_tasks_flagged(recs)
     usable = flagged.where(F.col("value").isNull() | ~F.col("_bad"))
     return usable.select("key", "partition", "offset", F.col("ts").alias("timestamp"), "user_id",

@@ -28,22 +28,6 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over the cores when it has fewer input splits than the session's parallelism.
-
-    A small log stored as one row group scans as a single task, which would
-    then parse every payload alone; a round-robin repartition shares that
-    work.  Inputs with enough splits (any large log) are left as they are.
-    Apply it after projecting, so only the needed columns move.
-    """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df._jdf.queryExecution().toRdd().getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(parallelism) if splits < parallelism else df
-
-
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a record log stored as Parquet (a file or a folder)."""
     return conform(spark.read.schema(RECORD).parquet(path))

@@ -31,7 +31,9 @@ def test_scan_is_pruned_and_filter_pushed(spark, tiny):
         assert "headers" not in read and "timestamp_type" not in read
 
 
-def test_flagship_broadcasts_the_per_driver_side(spark, tiny):
-    plan = plan_text(drivers.active_drivers(spark, tiny))
-    assert "BroadcastHashJoin" in plan
-    assert "hashpartitioning(driver" in plan and "task_id" in plan
+def test_flagship_starts_no_job_while_it_is_built(spark, tiny):
+    spark.sparkContext.setJobGroup("flagship", "building")
+    frame = drivers.active_drivers(spark, tiny)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("flagship")
+    spark.sparkContext.setJobGroup("", "")
+    assert not jobs and "task_id" in plan_text(frame)

@@ -208,14 +208,19 @@ def test_event_times(spark):
     assert got[0] == got[1] is not None
 
 
-def test_flagship_fallback_without_broadcast_matches(spark, tiny, odd):
-    for tables in (tiny, odd):
-        tasks = drivers.task_events(spark, tables, once=False)
-        shifts = drivers.shift_events(spark, tables, once=False)
-        broadcast = drivers.active_drivers_from(tasks, shifts)
-        bucketed = drivers.active_drivers_from(tasks, shifts, bucket_seconds=600, broadcast_rows=0)
-        assert broadcast.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(broadcast).count() == 0
-        assert broadcast.count() > 0
+def test_a_dominant_driver_counts_the_same_without_broadcasts(spark):
+    tasks = [rec("tasks", 0, i, t(i), str(i), {"task_id": i, "user_id": "1" if i % 10 else "2"}) for i in range(3000)]
+    shift = {"start_shift": "2026-03-02T00:00:00Z", "end_shift": "2026-03-03T00:00:00Z"}
+    shifts = [rec("shifts", 0, i, t(2000), str(i), {"shift_id": i, "shift": shift | {"user_id": str(i)}}) for i in (1, 2, 3)]
+    folder = write_tables(spark, {"task_log": log_df(spark, tasks), "shift_log": log_df(spark, shifts)})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in (before, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            got = {r.key: r.value for r in drivers.active_drivers(spark, folder).collect()}
+            assert got == {"1": 1800, "2": 201}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_pair_counts_do_not_depend_on_bucket_splits(spark, tiny, odd):
