@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.shingles import chunks, mix, word_hashes
+from keyflow.llm.shingles import chunks, word_hashes
 from keyflow.session import ship_package
 
 #: Labelled documents that the classifier learns from; more are sampled down to this many.
