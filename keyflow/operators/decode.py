@@ -62,11 +62,30 @@ def accepted(flagged: DataFrame, fields: list[str]) -> DataFrame:
     return flagged.where(~F.col("_bad")).select("partition", "offset", "ts", "key", *fields)
 
 
+def reject_columns() -> list[Column]:
+    """What the quarantine keeps of a rejected record."""
+    reason = F.when(F.col("value").isNull(), F.lit("null")).otherwise(F.lit("malformed"))
+    return [reason.alias(c) if c == "reason" else F.col(c) for c in REJECT_COLUMNS]
+
+
 def rejects(flagged: DataFrame) -> DataFrame:
     """The quarantine: one row per rejected record, with its position and reason."""
-    reason = F.when(F.col("value").isNull(), F.lit("null")).otherwise(F.lit("malformed"))
-    return flagged.where(F.col("_bad")).select(
-        "topic", "partition", "offset", "ts", reason.alias("reason"), "value")
+    return flagged.where(F.col("_bad")).select(*reject_columns())
+
+
+def decode_both_flagged(records: DataFrame) -> DataFrame:
+    """Task and shift records of one input, each read by its own topic's decoder.
+
+    The typed fields are in the structs ``task`` and ``shift_event``; the one of the other topic holds nothing.
+    """
+    keep = ["topic", "partition", "offset", "ts", "key", "value"]
+    base = records.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), utf8_text(F.col("key")).alias("key"), "value")
+    text, is_task = utf8_text(F.col("value")), F.col("topic") == "tasks"
+    tasks = decode_json_text(base, F.when(is_task, text), TASK, keep).select(
+        *keep, F.struct(*TASK.fieldNames()).alias("task"), F.col("_bad").alias("_bad_task"))
+    both = decode_json_text(tasks, F.when(~is_task, text), SHIFT_EVENT, [*keep, "task", "_bad_task"], SHIFT_ZERO_FIELDS)
+    return both.select(*keep, "task", F.struct(*SHIFT_EVENT.fieldNames()).alias("shift_event"),
+                       F.when(is_task, F.col("_bad_task")).otherwise(F.col("_bad")).alias("_bad"))
 
 
 def decode_tasks(records: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -63,12 +63,16 @@ def task_events(spark: SparkSession, tables: str, until=None, once: bool = True)
     payloads.  Jobs whose result does not change under copies (earliest or
     latest times, distinct ids) pass ``once=False`` and skip that shuffle.
     """
-    t = decoded_tasks(spark, tables, until, dedupe=False)
-    ev = (t.where(F.col("user_id").isNotNull())
-           .select(F.col("user_id").alias("driver"), "task_id", "ts", "partition", "offset"))
+    ev = task_events_of(decoded_tasks(spark, tables, until, dedupe=False))
     return ev.distinct() if once else ev
 
 
+def task_events_of(tasks: DataFrame) -> DataFrame:
+    """The task events among accepted task rows: those with a driver."""
+    return (tasks.where(F.col("user_id").isNotNull())
+                 .select(F.col("user_id").alias("driver"), "task_id", "ts", "partition", "offset"))
+
+
 def shift_events(spark: SparkSession, tables: str, until=None, judge_at: Column | None = None,
                  once: bool = True) -> DataFrame:
     """driver, ts, partition, offset, start_shift, end_shift and ``active`` for shift events.
@@ -77,15 +81,19 @@ def shift_events(spark: SparkSession, tables: str, until=None, judge_at: Column
     instant (such as the processing clock).  Copies are handled as in
     :func:`task_events`.
     """
-    s = decoded_shifts(spark, tables, until, dedupe=False).where(F.col("shift.user_id").isNotNull())
-    at = F.col("ts") if judge_at is None else judge_at
-    ev = s.select(F.col("shift.user_id").alias("driver"), "ts", "partition", "offset",
-                  F.col("shift.start_shift").alias("start_shift"),
-                  F.col("shift.end_shift").alias("end_shift"),
-                  is_active(F.col("shift.start_shift"), F.col("shift.end_shift"), at).alias("active"))
+    ev = shift_events_of(decoded_shifts(spark, tables, until, dedupe=False), judge_at)
     return ev.distinct() if once else ev
 
 
+def shift_events_of(shifts: DataFrame, judge_at: Column | None = None) -> DataFrame:
+    """The shift events among accepted shift rows: those with a driver, judged at their own time or ``judge_at``."""
+    at = F.col("ts") if judge_at is None else judge_at
+    return shifts.where(F.col("shift.user_id").isNotNull()).select(
+        F.col("shift.user_id").alias("driver"), "ts", "partition", "offset",
+        F.col("shift.start_shift").alias("start_shift"), F.col("shift.end_shift").alias("end_shift"),
+        is_active(F.col("shift.start_shift"), F.col("shift.end_shift"), at).alias("active"))
+
+
 def first_task_times(tasks: DataFrame) -> DataFrame:
     """Earliest time of each (driver, task_id), with weights for the as-of counts.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.codecs import utf8_text
 from keyflow.functions.records import format_record
 from keyflow.operators.decode import (
-    accepted, decode_shifts_flagged, decode_tasks_flagged, decode_text_records as decode_text,
+    accepted, decode_both_flagged, decode_shifts_flagged, decode_tasks_flagged, decode_text_records as decode_text,
     encode_tasks_json, rejects)
 from keyflow.operators.running import running_max_before
 from keyflow.schemas import RECORD_ID, TASK
@@ -61,35 +61,26 @@ def _raw(spark: SparkSession, tables: str, name: str, columns: list[str]) -> Dat
 
 
 def both_topics(spark: SparkSession, tables: str) -> DataFrame:
-    """The task and shift logs read as one input (copies included)."""
-    cols = ["key", "value", "timestamp"]
-    both = read_log(spark, table_path(tables, TASKS)).unionByName(read_log(spark, table_path(tables, SHIFTS)))
-    return subscribe(both, ["tasks", "shifts"]).select(*RECORD_ID, *cols)
+    """The task and shift logs read as one input (copies included) and decoded by topic."""
+    both = read_log(spark, table_path(tables, TASKS), table_path(tables, SHIFTS))
+    return decode_both_flagged(subscribe(both, ["tasks", "shifts"]))
 
 
-def multi_topic_split(spark: SparkSession, tables: str) -> DataFrame:
-    """One job over both topics: records, decoded and rejected per topic.
+def count_verdicts(flagged: DataFrame) -> DataFrame:
+    """Records, decoded and rejected per topic; copies are dropped on the narrow (record id, verdict) rows."""
+    return flagged.select(*RECORD_ID, "_bad").distinct().groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("_bad")).alias("decoded"), F.count_if("_bad").alias("rejected"))
 
-    Copies are dropped on the narrow (record id, verdict) rows.
-    """
-    both = both_topics(spark, tables)
-    t = decode_tasks_flagged(subscribe(both, ["tasks"])).select(*RECORD_ID, "_bad")
-    s = decode_shifts_flagged(subscribe(both, ["shifts"])).select(*RECORD_ID, "_bad")
-    verdicts = t.unionByName(s).distinct()
-    return (verdicts.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.when(~F.col("_bad"), 1).otherwise(0)).cast("long").alias("decoded"),
-        F.sum(F.when(F.col("_bad"), 1).otherwise(0)).cast("long").alias("rejected")))
+
+def multi_topic_split(spark: SparkSession, tables: str) -> DataFrame:
+    """One job over both topics: records, decoded and rejected per topic."""
+    return count_verdicts(both_topics(spark, tables))
 
 
 def event_id_trace(spark: SparkSession, tables: str) -> DataFrame:
     """The id carried by every decoded task (task_id) and shift event (shift_id), one row per record."""
-    both = both_topics(spark, tables)
-    t = decode_tasks_flagged(subscribe(both, ["tasks"])).where(~F.col("_bad"))
-    s = decode_shifts_flagged(subscribe(both, ["shifts"])).where(~F.col("_bad"))
-    ids = (t.select("topic", "partition", "offset", F.col("task_id").alias("id"))
-            .unionByName(s.select("topic", "partition", "offset", F.col("shift_id").alias("id"))))
-    return ids.distinct()
+    event_id = F.when(F.col("topic") == "tasks", F.col("task.task_id")).otherwise(F.col("shift_event.shift_id"))
+    return both_topics(spark, tables).where(~F.col("_bad")).select(*RECORD_ID, event_id.alias("id")).distinct()
 
 
 def print_records(spark: SparkSession, tables: str, label: str = "tasks") -> DataFrame:

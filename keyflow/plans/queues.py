@@ -36,12 +36,6 @@ def queue_tasks_decoded(spark: SparkSession, tables: str) -> DataFrame:
     return f.where(~F.col("_bad")).select("seq", "ts", *TASK.fieldNames())
 
 
-def queue_task_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Task-queue messages whose body cannot be decoded (null bodies included)."""
-    f = queue_tasks_flagged(spark, tables)
-    return f.where(F.col("_bad")).select("seq", "ts", "body")
-
-
 def header_to_key(spark: SparkSession, tables: str, name: str = "driver") -> DataFrame:
     """Each message keyed by the value of its last header called ``name``."""
     m = messages(spark, tables)

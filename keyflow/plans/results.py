@@ -33,13 +33,6 @@ def decode_count_records(spark: SparkSession, tables: str) -> DataFrame:
     return decoded_results(result_records(spark, tables))
 
 
-def count_record_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Result records whose value is not exactly eight bytes long."""
-    f = decode_count_records_flagged(result_records(spark, tables))
-    return f.where(F.col("_bad")).select("topic", "partition", "offset", "ts",
-                                         F.lit("malformed").alias("reason"), "value")
-
-
 def lenient_long_values(spark: SparkSession, tables: str) -> DataFrame:
     """Result values read leniently: wrong forms read as 0, null stays null."""
     r = result_records(spark, tables)

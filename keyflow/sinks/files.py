@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 
 def export_json(df: DataFrame, folder: str) -> str:
-    """Write rows as JSON lines files into ``folder`` (replacing it)."""
-    df.write.mode("overwrite").json(folder)
+    """Write rows as JSON lines files into the new folder ``folder``."""
+    df.write.json(folder)
     return folder
 
 
@@ -24,8 +24,8 @@ def write_topic(records: DataFrame, folder: str) -> str:
 
 
 def write_text_lines(lines: DataFrame, folder: str, column: str = "line") -> str:
-    """Write one text line per row into ``folder`` (replacing it)."""
-    lines.select(column).write.mode("overwrite").text(folder)
+    """Add one text line per row to the files of ``folder``."""
+    lines.select(column).write.mode("append").text(folder)
     return folder
 
 

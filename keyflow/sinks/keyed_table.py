@@ -12,8 +12,9 @@ latest-record rule over all batch folders and drops deletes.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.tables import latest_per_key
@@ -53,11 +54,50 @@ def publish_batch(changes: DataFrame, table_dir: str, batch_id: int) -> bool:
     return publish_folder(compact, table_dir, batch_id)
 
 
-def batch_writer(table_dir: str):
-    """A ``foreachBatch`` function that publishes each micro-batch into ``table_dir``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, table_dir, batch_id)
-    return write
+def published_batches(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers of the batches that ``folder`` holds, ascending; none if it does not exist."""
+    fs, root, _ = _fs(spark, folder)
+    names = [entry.getPath().getName() for entry in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+
+
+def publish_new(rows: DataFrame, folder: str, identity: list[str]) -> DataFrame:
+    """Publish the rows that ``folder`` does not hold yet as its next batch; return all it then holds.
+
+    ``identity`` names the columns that tell rows apart, so running a job again adds nothing twice.
+    """
+    spark, fresh = rows.sparkSession, rows
+    done = published_batches(spark, folder)
+    reader = spark.read.schema(rows.schema)
+    if done:
+        held = reader.parquet(folder).select(*(F.col(c).alias(f"_{c}") for c in identity))
+        same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in identity))
+        fresh = rows.join(held, same, "left_anti")
+    publish_folder(fresh, folder, max(done, default=-1) + 1)
+    return reader.parquet(folder).select(*rows.columns)
+
+
+def as_changes(rows: DataFrame, batch_id: int, key: str = "key", value: str = "value") -> DataFrame:
+    """Keyed values as table changes ordered by batch; a null value deletes its key."""
+    return rows.select(F.col(key).alias("key"), F.lit(0).alias("partition"), F.lit(batch_id).cast("long").alias("offset"),
+                       F.current_timestamp().alias("timestamp"), F.col(value).cast("long").alias("value"))
+
+
+def refresh(rows: DataFrame, table_dir: str, key: str = "key", value: str = "value") -> DataFrame:
+    """Bring a keyed table to a whole new result and return its snapshot.
+
+    Only differences are published: new and changed keys, and a delete for each key that is gone.
+    """
+    spark = rows.sparkSession
+    done = published_batches(spark, table_dir)
+    changes = rows.select(F.col(key).alias("key"), F.col(value).alias("value"))
+    if done:
+        held = snapshot(spark, table_dir).select(F.col("key").alias("held_key"), F.col("value").alias("held"))
+        changes = (changes.join(held, F.col("key") == F.col("held_key"), "full").where(~F.col("value").eqNullSafe(F.col("held")))
+                   .select(F.coalesce("key", "held_key").alias("key"), "value"))
+    batch_id = max(done, default=-1) + 1
+    publish_batch(as_changes(changes, batch_id), table_dir, batch_id)
+    return snapshot(spark, table_dir)
 
 
 def read_changes(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a record log stored as Parquet (a file or a folder)."""
-    return conform(spark.read.schema(RECORD).parquet(path))
+def read_log(spark: SparkSession, *paths: str) -> DataFrame:
+    """Batch read of record logs stored as Parquet (files or folders) as one input."""
+    return conform(spark.read.schema(RECORD).parquet(*paths))
 
 
 def read_log_stream(spark: SparkSession, folder: str, glob: str | None = None,

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from keyflow.plans import drivers, results, text
+from keyflow.plans import drivers, results, streams, text
 from keyflow.sinks.keyed_table import publish_batch, snapshot
 from keyflow.sources.logs import land_log, read_log, table_path
 from keyflow.streaming import jobs
@@ -123,6 +123,7 @@ def test_queue_ingest_stream_equals_batch(spark, tiny):
     assert got.count() == want.count()
     cols = ["seq", "value", "timestamp"]
     assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    assert_same_rows(streams.queue_ingest(spark, tiny), want.toPandas())
 
 
 def test_word_count_stream_with_copy_horizon(spark, tiny):
