@@ -10,7 +10,7 @@ from keyflow.sinks.keyed_table import publish_batch, snapshot
 from keyflow.sources.logs import land_log, read_log, table_path
 from keyflow.streaming import jobs
 
-from helpers import assert_same_rows
+from helpers import assert_same_rows, log_df, rec, t, write_tables
 
 
 def waves(spark, tables, name, base):
@@ -43,13 +43,6 @@ def test_word_count_stream_equals_batch(spark, tiny):
     assert_same_rows(got, text.word_count(spark, tiny).toPandas())
 
 
-def test_active_drivers_stream_equals_batch(spark, tiny):
-    def run(base, tasks, shifts):
-        jobs.active_drivers_stream(spark, tasks, shifts, os.path.join(base, "table"), os.path.join(base, "cp"))
-    base = run_in_waves(spark, tiny, ["task_log", "shift_log"], run)
-    assert_same_rows(snapshot(spark, os.path.join(base, "table")), drivers.active_drivers(spark, tiny).toPandas())
-
-
 def test_roster_and_distinct_streams_equal_batch(spark, tiny):
     def run(base, tasks, shifts):
         jobs.on_shift_roster_stream(spark, shifts, os.path.join(base, "roster"), os.path.join(base, "cp1"))
@@ -85,11 +78,10 @@ def test_materialized_table_equals_batch_and_replay_is_idempotent(spark, tiny):
     assert_same_rows(snapshot(spark, table), expected)
 
 
-def test_split_state_flagship_stream_equals_batch(spark, tiny, odd):
+def test_active_drivers_stream_equals_batch(spark, tiny, odd):
     for tables in (tiny, odd):
         def run(base, tasks, shifts):
-            jobs.active_drivers_split_stream(spark, tasks, shifts, os.path.join(base, "work"),
-                                             os.path.join(base, "table"))
+            jobs.active_drivers_stream(spark, tasks, shifts, os.path.join(base, "work"), os.path.join(base, "table"))
         base = run_in_waves(spark, tables, ["task_log", "shift_log"], run)
         assert_same_rows(snapshot(spark, os.path.join(base, "table")),
                          drivers.active_drivers(spark, tables).toPandas())
@@ -133,3 +125,13 @@ def test_word_count_stream_with_copy_horizon(spark, tiny):
     base = run_in_waves(spark, tiny, ["line_log"], run)
     got = snapshot(spark, os.path.join(base, "table")).select(F.col("key").alias("word"), F.col("value").alias("count"))
     assert_same_rows(got, text.word_count(spark, tiny).toPandas())
+
+
+def test_streamed_drivers_tell_very_large_task_ids_apart(spark):
+    # Made-up ids just above the integers that a double holds exactly.
+    tasks = [rec("tasks", 0, i, t(i), None, {"task_id": 2 ** 53 + i, "user_id": "A"}) for i in range(4)]
+    shift = {"user_id": "A", "start_shift": "2026-03-02T00:00:00Z", "end_shift": None}
+    folder = write_tables(spark, {"task_log": log_df(spark, tasks), "shift_log": log_df(spark, [rec("shifts", 0, 0, t(9), None, {"shift": shift})])})
+    base = tempfile.mkdtemp(prefix="keyflow-stream-")
+    jobs.active_drivers_stream(spark, table_path(folder, "task_log"), table_path(folder, "shift_log"), f"{base}/work", f"{base}/table")
+    assert [(r.key, r.value) for r in snapshot(spark, f"{base}/table").collect()] == [("A", 4)]
