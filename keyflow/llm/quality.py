@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.shingles import chunks, word_hashes
+from keyflow.llm.shingles import chunks, mix, word_hashes
 from keyflow.session import ship_package
 
 #: Labelled documents that the classifier learns from; more are sampled down to this many.
@@ -21,6 +21,8 @@ DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Documents whose products with the labelled vectors are formed together.
 BLOCK_DOCS = 256
+#: Words among which repeated ones are counted.
+STRETCH_WORDS = 1000
 ACCEPTED = 0.3
 
 _SPECIAL = 8
@@ -51,7 +53,9 @@ def term_counts(texts: Sequence[str | None]) -> Iterator[np.ndarray]:
             for i, (end, n) in enumerate(zip(ends.tolist(), words.tolist(), strict=True)):
                 if n > 1:
                     own = hashes[end - n:end]
-                    repeated = 1 - len(np.unique(own[:1000])) / min(n, 1000)
+                    # Words repeat the more the longer a text is, so each counts among its own stretch only.
+                    stretch = np.arange(n, dtype=np.uint64) // np.uint64(STRETCH_WORDS)
+                    repeated = 1 - len(np.unique(own ^ mix(stretch))) / n
                     follows = np.count_nonzero(own[1:] == own[:-1]) / n
                     part[i, buckets + int(repeated * 3.99)] = n
                     part[i, buckets + 4 + int(follows * 3.99)] = n
