@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.session import computed_once
+
 
 def time_bucket(ts: Column, width_seconds: int) -> Column:
     """Epoch-aligned bucket number of a timestamp for buckets of ``width_seconds``."""
@@ -27,16 +29,14 @@ BUCKET_SECONDS = 900
 
 
 def _bucketed(df: DataFrame, keys: list[str], bucket: Column, distinct: bool = False) -> DataFrame:
-    """Rows tagged with their bucket and hash-partitioned by (key, bucket).
+    """Rows tagged with their bucket, computed once.
 
-    The bucket totals and the in-bucket window both read this one exchange,
-    so the input is computed and shuffled once, and the final join back onto
-    the rows needs no further shuffle of them.  With ``distinct`` equal rows
-    (verbatim copies, which share key and bucket) are dropped inside the
-    same partitions, without a shuffle of their own.
+    The bucket totals and the in-bucket window both read these rows. Spark would otherwise scan and
+    decode the logs for each of them, which costs far more than writing the narrow rows. With
+    ``distinct`` equal rows (verbatim copies, which share key and bucket) are dropped first.
     """
-    out = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
-    return out.distinct() if distinct else out
+    rows = df.withColumn("_bucket", bucket)
+    return computed_once(rows.repartition(*keys, "_bucket").distinct() if distinct else rows)
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.asof import counts_before
 from keyflow.operators.running import BUCKET_SECONDS, previous_row
+from keyflow.session import computed_once
 
 
 def latest_per_key(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
@@ -79,10 +80,9 @@ def fold_zero_deletes(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     """
     from keyflow.operators.asof import counts_before
 
-    # Ending the input in a distinct lets the per-key totals and the as-of
-    # count share one exchange, so the events are computed once.
-    ev = events.select("key", "ts", "partition", "offset", F.col("v").cast("long").alias("v"),
-                       F.lit(1).alias("one")).distinct()
+    # The per-key totals and the as-of count both read the events.
+    ev = computed_once(events.select("key", "ts", "partition", "offset", F.col("v").cast("long").alias("v"),
+                                     F.lit(1).alias("one")).distinct())
     order = F.struct("ts", "partition", "offset")
     per_key = ev.groupBy("key").agg(
         F.count(F.lit(1)).alias("total"),

@@ -165,10 +165,9 @@ def active_drivers_wall_clock(spark: SparkSession, tables: str) -> DataFrame:
 def shift_task_counts(tasks: DataFrame, shifts: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Every valued shift event with the distinct tasks of its driver as of it.
 
-    The probes end in a distinct (dropping copies) so both branches of the
-    running sums read one exchange and the shift log is decoded once.
+    Copies of a shift event are dropped by the as-of count.
     """
-    probes = shifts.select("driver", "ts", "partition", "offset", "active").distinct()
+    probes = shifts.select("driver", "ts", "partition", "offset", "active")
     counted = _task_counts_at(tasks, probes, bucket_seconds)
     return counted.where(F.col("any") > 0)
 
@@ -285,15 +284,14 @@ def pair_counts_from(tasks: DataFrame, active_shifts: DataFrame, within_seconds:
     bucket = F.floor(F.unix_micros("ts") / width)
     ev = tasks.select("driver", "ts", F.lit(1).alias("side"), "partition", "offset",
                       bucket.alias("_b"), F.lit("task").alias("kind"))
-    probes = active_shifts.select("driver", "ts", "partition", "offset", bucket.alias("_sb"))
-    lo = probes.select("driver", (F.col("ts") - span).alias("ts"), F.lit(0).alias("side"), "partition", "offset",
-                       (F.col("_sb") - splits).alias("_b"), F.lit("lo").alias("kind"))
-    mid = probes.select("driver", "ts", F.lit(0).alias("side"), "partition", "offset",
-                        F.explode(F.sequence(F.col("_sb") - (splits - 1), F.col("_sb") + (splits - 1))).alias("_b"),
-                        F.lit("mid").alias("kind"))
-    hi = probes.select("driver", (F.col("ts") + span).alias("ts"), F.lit(2).alias("side"), "partition", "offset",
-                       (F.col("_sb") + splits).alias("_b"), F.lit("hi").alias("kind"))
-    rows = ev.unionByName(lo).unionByName(mid).unionByName(hi).repartition("driver", "_b").distinct()
+    step, first, last = F.col("step"), F.col("step") == -splits, F.col("step") == splits
+    probes = (active_shifts.select("driver", "ts", "partition", "offset", bucket.alias("_sb"),
+                                   F.explode(F.sequence(F.lit(-splits), F.lit(splits))).alias("step"))
+              .select("driver", F.when(first, F.col("ts") - span).when(last, F.col("ts") + span).otherwise(F.col("ts")).alias("ts"),
+                      F.when(last, 2).otherwise(0).alias("side"), "partition", "offset", (F.col("_sb") + step).alias("_b"),
+                      F.when(first, "lo").when(last, "hi").otherwise("mid").alias("kind")))
+    # Rows that are equal but for the bucket are one event's probes; equal rows are copies.
+    rows = ev.unionByName(probes).repartition("driver", "_b").distinct()
     is_task = (F.col("kind") == "task").cast("long")
     part = Window.partitionBy("driver", "_b")
     upto = F.sum(is_task).over(part.orderBy("ts", "side", "partition", "offset")

@@ -14,6 +14,7 @@ from keyflow.operators.decode import (
     encode_tasks_json, rejects)
 from keyflow.operators.running import running_max_before
 from keyflow.schemas import RECORD_ID, TASK
+from keyflow.session import computed_once
 from keyflow.sources.logs import distinct_records, read_log, records, subscribe, table_path
 from keyflow.sources.offsets import committed_positions, records_to_process
 
@@ -97,8 +98,10 @@ def _all_logs(spark: SparkSession, tables: str, columns: list[str]) -> DataFrame
 
 def duplicate_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Per topic: rows that replay a record verbatim, and records that retry an earlier one."""
-    rows = _all_logs(spark, tables, ["key", "value", "timestamp"])
-    per_record = rows.groupBy(*RECORD_ID, "key", "value", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
+    # Digests stand for the payloads, so no payload is shuffled; both counts read the one row per record.
+    rows = _all_logs(spark, tables, ["key", "value", "timestamp"]).select(
+        *RECORD_ID, F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value"), "timestamp")
+    per_record = computed_once(rows.groupBy(*RECORD_ID, "key", "value", "timestamp").agg(F.count(F.lit(1)).alias("copies")))
     replayed = per_record.groupBy("topic").agg(F.sum(F.col("copies") - 1).alias("replayed_rows"))
     # Records of a topic equal in key, value and timestamp (null equal to null) are retries.
     content = F.struct("key", "value", "timestamp")

@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC record times, adaptive execution (runtime
 # broadcast of small sides, partition coalescing and skew-join splitting) and
@@ -70,6 +70,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The rows written once to the shared checkpoint folder, for plans that read them more than once."""
+    scratch_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 _SHIPPED: set[str] = set()
 
 
