@@ -135,3 +135,26 @@ def test_streamed_drivers_tell_very_large_task_ids_apart(spark):
     base = tempfile.mkdtemp(prefix="keyflow-stream-")
     jobs.active_drivers_stream(spark, table_path(folder, "task_log"), table_path(folder, "shift_log"), f"{base}/work", f"{base}/table")
     assert [(r.key, r.value) for r in snapshot(spark, f"{base}/table").collect()] == [("A", 4)]
+
+
+def test_windowed_counts_of_a_log_stored_partition_by_partition(spark):
+    tables = tempfile.mkdtemp(prefix="keyflow-stream-")
+    lines, day = table_path(tables, "line_log"), 86400
+
+    def land(partition, days):
+        log_df(spark, [rec("lines", partition, d, t(d * day), value=f"word day{d}") for d in days]).coalesce(1).write.mode("append").parquet(lines)
+
+    for partition in (0, 1):
+        land(partition, range(5))
+        land(partition, range(5, 10))
+    assert_same_rows(streams.windowed_word_count_stream(spark, tables), text.windowed_word_count(spark, tables).toPandas())
+
+    def counted():
+        jobs.windowed_word_count_stream(spark, lines, os.path.join(tables, "table"), os.path.join(tables, "cp"))
+        return snapshot(spark, os.path.join(tables, "table")).agg(F.sum("value")).first()[0]
+
+    assert counted() == 2 * 2 * 20
+    land(2, [3])
+    assert counted() == 2 * 2 * 20
+    land(2, [9])
+    assert counted() == 2 * 2 * 21
