@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.boilerplate import drop_boilerplate
 from keyflow.llm.bpe import decode_documents, encode_documents
 from keyflow.llm.curves import nearest_by_inner_product
+from keyflow.llm.extraction import extract_main_text
 from keyflow.llm.jaccard import jaccard_groups
 from keyflow.llm.mixing import mix_sources
 from keyflow.llm.pii import find_personal_data
@@ -82,3 +83,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of its edited text."""
     return fingerprint_documents(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
