@@ -36,20 +36,22 @@ def piece(at: str = "at") -> Column:
 def ordered_digests(rows: DataFrame, key: str, order: list[str], text: str, separator: str) -> DataFrame:
     """The SHA-256 of each key's texts joined in order: ``key`` and ``sha256``, in lowercase hex.
 
-    The first of the ``order`` columns is the ``at`` of ``in_order``. Stretches of neighbouring rows are joined side by side; only
-    the joined texts of a key then pass one after another through its digest, and none are held together.
+    ``rows`` have the ``piece`` that they lie in, and may say with ``alone`` that their key lies in no other. The texts of a
+    piece are joined side by side. Only those of a key with several pieces are moved again, and pass one after another
+    through its digest, so they are never held together.
     """
     ship_package(rows.sparkSession)
+    alone = F.col("alone") if "alone" in rows.columns else F.lit(False)
     lines = F.array_sort(F.collect_list(F.struct(*order, F.col(text).alias("_text"))))
-    joined = (rows.groupBy(F.col(key).alias("key"), piece(order[0]).alias("piece")).agg(F.array_join(F.transform(lines, lambda x: x["_text"]), separator).alias("text"))
+    joined = rows.groupBy(key, "piece").agg(F.array_join(F.transform(lines, lambda x: x["_text"]), separator).alias("text"), F.first(alone).alias("alone"))
+    joined = (joined.select(F.col(key).alias("key"), "piece", "alone", F.when(F.col("alone"), F.sha2("text", 256)).otherwise(F.col("text")).alias("text"))
               .repartition("key").sortWithinPartitions("key", "piece"))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, digest, keys, found = None, None, [], []
-        kind = None
+        current, digest = None, None
         for batch in batches:
-            kind = batch.column(0).type
-            for value, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+            keys, found = [], []
+            for value, alone, part in zip(batch.column(0), batch.column(1), batch.column(2)):
                 if digest is not None and value == current:
                     digest.update(separator.encode())
                 else:
@@ -57,11 +59,15 @@ def ordered_digests(rows: DataFrame, key: str, order: list[str], text: str, sepa
                         keys.append(current)
                         found.append(digest.hexdigest())
                     current, digest = value, hashlib.sha256()
-                digest.update(part.as_py().encode())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(found, pa.string())], names=["key", "sha256"])
-            keys, found = [], []
+                if alone.as_py():
+                    keys.append(value)
+                    found.append(part.as_py())
+                    digest = None
+                else:
+                    digest.update(part.as_buffer())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, batch.schema.types[0]), pa.array(found, pa.string())], names=["key", "sha256"])
         if digest is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([current], kind), pa.array([digest.hexdigest()])], names=["key", "sha256"])
+            yield pa.RecordBatch.from_arrays([pa.array([current]), pa.array([digest.hexdigest()])], names=["key", "sha256"])
 
     kind = rows.schema[key].dataType.simpleString()
-    return joined.select("key", "text").mapInArrow(digests, f"key {kind}, sha256 string").withColumnRenamed("key", key)
+    return joined.select("key", "alone", "text").mapInArrow(digests, f"key {kind}, sha256 string").withColumnRenamed("key", key)

@@ -216,12 +216,17 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
 
 
 def repaired_turns(turns: DataFrame, repairs: DataFrame) -> DataFrame:
-    """The turns that remain, as ``conv_id``, ``role`` and ``text``, in the order of ``at`` and ``step``. Inserted turns have an empty text."""
-    parts = repairs.select(F.explode("parts").alias("part")).select("part.*")
+    """The turns that remain: ``conv_id``, ``role`` and ``text``, in the order of ``at`` and ``step``. Inserted turns have an empty text.
+
+    ``piece`` is the stretch that a turn lies in; ``alone`` tells that it holds the whole conversation.
+    """
+    parts = repairs.select("conv_id", (F.size("parts") == 1).alias("alone"), F.explode("parts").alias("part"))
     # The edits of one turn: those inserted before it and its own, and after the last one those inserted at the end.
-    edits = parts.select("start", F.posexplode(F.regexp_extract_all("edits", F.lit("[IJ]*[DKLMRS](?:[IJ]+$)?"), F.lit(0))).alias("place", "edits"))
-    edits = edits.select((F.col("start") + F.col("place")).alias("at"), "edits")
-    steps = turns.join(edits, "at").select("conv_id", "at", "role", "text", F.posexplode(F.split("edits", "")).alias("step", "edit"))
+    edits = F.regexp_extract_all("part.edits", F.lit("[IJ]*[DKLMRS](?:[IJ]+$)?"), F.lit(0))
+    stretches = parts.select("conv_id", "alone", F.col("part.start").alias("start"), piece("part.start").alias("piece"), edits.alias("edits"))
+    joined = turns.withColumn("piece", piece()).join(stretches, ["conv_id", "piece"])
+    own = F.get("edits", (F.col("at") - F.col("start")).cast("int"))
+    steps = joined.select("conv_id", "piece", "alone", "at", "role", "text", F.posexplode(F.split(own, "")).alias("step", "edit"))
     role = F.when(F.col("edit").isin("I", "R"), "user").when(F.col("edit").isin("J", "S"), "assistant").otherwise(F.col("role"))
     text = F.when(F.col("edit").isin("I", "J"), "").otherwise(F.col("text"))
-    return steps.where("edit not in ('D', '')").select("conv_id", "at", "step", role.alias("role"), text.alias("text"))
+    return steps.where("edit not in ('D', '')").select("conv_id", "piece", "alone", "at", "step", role.alias("role"), text.alias("text"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.mixing import word_count
-from keyflow.llm.ordering import PARTITION_BITS, in_order
+from keyflow.llm.ordering import PARTITION_BITS, in_order, piece
 from keyflow.llm.storage import kept
 from keyflow.session import ship_package
 
@@ -161,5 +161,5 @@ def trie_nodes(paths: DataFrame) -> DataFrame:
 
 
 def path_ends(paths: DataFrame) -> DataFrame:
-    """The node at which each conversation ends: ``node_id``, ``conv_id`` and ``at``, which rises with ``conv_id`` in a node."""
-    return paths.select(F.sha2(F.array_join("path", ""), 256).alias("node_id"), "conv_id", "at")
+    """The node at which each conversation ends: ``node_id``, ``conv_id``, ``at``, which rises with ``conv_id`` in a node, and ``piece``."""
+    return paths.select(F.sha2(F.array_join("path", ""), 256).alias("node_id"), "conv_id", "at", piece().alias("piece"))

@@ -74,7 +74,7 @@ def test_trie_matches_brute_force(spark, scattered):
 
     found = ordered_paths(conversations(spark, rows), spark.createDataFrame([(999,), (5,), (None,)], "conv_id long"))
     assert found.selectExpr("count(distinct shiftright(at, 33))").first()[0] > 3
-    texts = ordered_digests(path_ends(found).selectExpr("node_id", "at", "string(conv_id) as name"), "node_id", ["at"], "name", ",")
+    texts = ordered_digests(path_ends(found).selectExpr("node_id", "piece", "at", "string(conv_id) as name"), "node_id", ["at"], "name", ",")
     digests = dict(texts.collect())
     got = trie_nodes(found).collect()
     digest = {hashlib.sha256(row[7].encode()).hexdigest(): row[7] for row in want}
@@ -128,9 +128,11 @@ def test_repair_matches_best_first_search(spark, scattered, monkeypatch, bits):
         want[conv_id] = (gaps, *faults, illegal, *cheapest_repair(marked))
     turns = ordered_turns(conversations(spark, rows))
     repairs = repair_conversations(turns)
-    left = defaultdict(list)
-    for r in repaired_turns(turns, repairs).orderBy("at", "step").collect():
+    left, remaining = defaultdict(list), repaired_turns(turns, repairs)
+    for r in remaining.orderBy("at", "step").collect():
         left[r.conv_id].append((r.role, r.text))
+    digests = ordered_digests(remaining, "conv_id", ["at", "step"], "text", "|").collect()
+    assert dict(digests) == {c: hashlib.sha256("|".join(text for _, text in lines).encode()).hexdigest() for c, lines in left.items()}
     got = {r.conv_id: (*r[1:8], left[r.conv_id]) for r in repairs.collect()}
     assert got == want
 
