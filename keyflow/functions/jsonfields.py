@@ -54,37 +54,36 @@ def long_field(raw: Column) -> tuple[Column, Column]:
     return value, bad
 
 
-# A text field accepts a JSON string, a number or null; as JSON text these start
-# with a quote, a digit or a minus sign, or are the word null.
-_TEXT_JSON = r'^(["0-9-]|null$)'
-
-
 def text_field(raw: Column) -> tuple[Column, Column]:
     """(value, bad) for a text field captured as VARIANT."""
-    value = F.try_variant_get(raw, "$", "string")
-    bad = raw.isNotNull() & ~F.to_json(raw).rlike(_TEXT_JSON)
-    return value, bad
+    kind = F.schema_of_variant(raw)
+    number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    return F.try_variant_get(raw, "$", "string"), raw.isNotNull() & ~(kind.isin("STRING", "VOID") | number)
 
 
 def time_field(raw: Column) -> tuple[Column, Column]:
     """(value, bad) for a time field captured as VARIANT."""
-    json, text = F.to_json(raw), F.try_variant_get(raw, "$", "string")
-    value = (F.when(json.rlike(_INTEGER_TEXT), F.timestamp_millis(json.try_cast("long")))
-              .when(json.startswith('"') & text.rlike(_ISO_INSTANT), F.try_to_timestamp(text)))
-    bad = raw.isNotNull() & value.isNull() & (json != "null")
-    return value, bad
+    kind, text = F.schema_of_variant(raw), F.try_variant_get(raw, "$", "string")
+    value = (F.when(kind == "BIGINT", F.timestamp_millis(F.try_variant_get(raw, "$", "long")))
+              .when((kind == "STRING") & text.rlike(_ISO_INSTANT), F.try_to_timestamp(text)))
+    return value, raw.isNotNull() & value.isNull() & (kind != "VOID")
 
 
 def text_list(raw: Column) -> tuple[Column, Column]:
     """(value, bad) for a list of text captured as VARIANT elements."""
     value = F.transform(raw, lambda x: F.try_variant_get(x, "$", "string"))
-    bad = F.exists(raw, lambda x: x.isNotNull() & ~F.to_json(x).rlike('^("|null$)'))
+    bad = F.exists(raw, lambda x: x.isNotNull() & ~F.schema_of_variant(x).isin("STRING", "VOID"))
     return value, F.coalesce(bad, F.lit(False))
 
 
 def is_one_value(text: Column) -> Column:
-    """Whether the whole text is a single JSON value, with nothing after it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """Whether the whole text is a single JSON value, with nothing after it.
+
+    The text stands in a list before its own hash, which it cannot contain. Only if it is one value is the hash the second element.
+    """
+    mark = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    return F.coalesce(F.get_json_object(listed, "$[1]") == mark, F.lit(False))
 
 
 def typed_fields(raw: Column, schema: T.StructType,

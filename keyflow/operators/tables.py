@@ -1,9 +1,8 @@
 """Tables read from keyed logs: latest record per key, deletes, regrouping with retraction.
 
-A key's current record is the one with the highest offset in its partition;
-when a key occurs in several partitions, the partition-latest records are
-compared by timestamp, then by partition number.  A null value is a delete
-marker (tombstone).
+A key's records are ordered by offset or, when they lie in several partitions, by
+timestamp, then partition, then offset.  The last one is current.  A null value is
+a delete marker (tombstone).
 """
 
 from __future__ import annotations
@@ -12,40 +11,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.asof import counts_before
-from keyflow.operators.running import BUCKET_SECONDS, previous_row
+from keyflow.operators.running import BUCKET_SECONDS, previous_row, time_bucket
 from keyflow.session import computed_once
 
 
 def latest_per_key(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """The current record of each key: ``keys``, partition, offset, timestamp and ``payload``.
 
-    Both steps are aggregations with a map-side pass, so a hot key is reduced
-    before it is shuffled.  Tombstones are kept; callers drop them last.
+    One aggregation with a map-side pass keeps the last record by either order, so a hot key is
+    reduced before it is shuffled.  Tombstones are kept; callers drop them last.
     """
+    row = F.struct("partition", "offset", "timestamp", *payload)
+    last = df.groupBy(*keys).agg(
+        F.max_by(row, "offset").alias("by_offset"), F.max_by(row, F.struct("timestamp", "partition", "offset")).alias("by_time"),
+        (F.min("partition") != F.max("partition")).alias("several"))
+    return last.select(*keys, F.when(F.col("several"), F.col("by_time")).otherwise(F.col("by_offset")).alias("r")).select(*keys, "r.*")
+
+
+def latest_per_partition(df: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
+    """The records that can still become current once more are known: of each key and partition the last by offset and by time."""
     row = F.struct("offset", "timestamp", *payload)
-    per_partition = (df.groupBy(*keys, "partition").agg(F.max_by(row, "offset").alias("r"))
-                       .select(*keys, "partition", "r.*"))
-    row2 = F.struct("partition", "offset", "timestamp", *payload)
-    return (per_partition.groupBy(*keys)
-                         .agg(F.max_by(row2, F.struct("timestamp", "partition")).alias("r"))
-                         .select(*keys, "r.*"))
+    last = df.groupBy(*keys, "partition").agg(F.max_by(row, "offset").alias("by_offset"), F.max_by(row, F.struct("timestamp", "offset")).alias("by_time"))
+    return last.select(*keys, "partition", F.explode(F.array_distinct(F.array("by_offset", "by_time"))).alias("r")).select(*keys, "partition", "r.*")
 
 
-def regroup_deltas(table_log: DataFrame, group: str, offsets_per_bucket: int = 100_000) -> DataFrame:
+def with_previous(table_log: DataFrame, payload: list[str], offsets_per_bucket: int = 100_000,
+                  bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Table updates with ``_prev``, the ``payload`` of the key's previous record in the table's order.
+
+    ``table_log`` holds each record once, with ``key, partition, offset, timestamp``.  The order is cut into
+    stretches of offsets or of time, so a hot key is spread over many tasks.
+    """
+    log = computed_once(table_log)
+    several = (log.groupBy("key").agg((F.min("partition") != F.max("partition")).alias("_several"))
+                  .where("_several"))
+    log = log.join(several, "key", "left")
+    # Keys of one partition have one moment, which leaves their order to the offset.
+    moment = F.when(F.col("_several"), F.unix_micros("timestamp")).otherwise(F.lit(0))
+    bucket = F.when(F.col("_several"), time_bucket(F.col("timestamp"), bucket_seconds)).otherwise(F.floor(F.col("offset") / offsets_per_bucket))
+    return previous_row(log.withColumn("_moment", moment), ["key"], ["_moment", "partition", "offset"], bucket, payload, out="_prev").drop("_moment", "_several")
+
+
+def regroup_deltas(table_log: DataFrame, group: str) -> DataFrame:
     """Signed changes of per-group membership as a keyed table is updated.
 
-    ``table_log`` holds ``key, partition, offset`` and the new row's ``group``
+    ``table_log`` holds ``key, partition, offset, timestamp``, the new row's ``group``
     column (null when the row has none) and ``deleted`` (true for a tombstone).
     Each record retracts its key's previous row from that row's group (-1) and
     adds the new row to its group (+1).
     """
-    with_prev = previous_row(table_log, ["key"], ["offset", "partition"],
-                             F.floor(F.col("offset") / offsets_per_bucket),
-                             [group, "deleted"], out="_prev")
-    minus = with_prev.where(F.col("_prev").isNotNull() & ~F.col("_prev.deleted")
-                            & F.col(f"_prev.{group}").isNotNull()).select(
+    updates = with_previous(table_log, [group, "deleted"])
+    minus = updates.where(F.col("_prev").isNotNull() & ~F.col("_prev.deleted")
+                          & F.col(f"_prev.{group}").isNotNull()).select(
         "partition", "offset", F.col(f"_prev.{group}").alias("grp"), F.lit(-1).alias("delta"))
-    plus = with_prev.where(~F.col("deleted") & F.col(group).isNotNull()).select(
+    plus = updates.where(~F.col("deleted") & F.col(group).isNotNull()).select(
         "partition", "offset", F.col(group).alias("grp"), F.lit(1).alias("delta"))
     return minus.unionByName(plus)
 
@@ -78,8 +97,6 @@ def fold_zero_deletes(events: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
 
     k is an as-of count, so a hot key is counted over many tasks.
     """
-    from keyflow.operators.asof import counts_before
-
     # The per-key totals and the as-of count both read the events.
     ev = computed_once(events.select("key", "ts", "partition", "offset", F.col("v").cast("long").alias("v"),
                                      F.lit(1).alias("one")).distinct())

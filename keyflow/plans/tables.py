@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import utf8_text
 from keyflow.operators.decode import decode_tasks_flagged
-from keyflow.operators.running import previous_row
-from keyflow.operators.tables import count_current_by_group, latest_per_key, regroup_deltas
+from keyflow.operators.tables import count_current_by_group, latest_per_key, regroup_deltas, with_previous
 from keyflow.sources.logs import read_log, table_path
 
 TASKS = "task_log"
@@ -52,17 +51,14 @@ def table_regroup_deltas(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("partition", "offset", "grp", F.col("delta").cast("int"))
 
 
-def task_reassignments(spark: SparkSession, tables: str, offsets_per_bucket: int = 100_000) -> DataFrame:
+def task_reassignments(spark: SparkSession, tables: str) -> DataFrame:
     """Every update that moves a task from one driver to another, with both drivers and its time.
 
-    A task's records are taken in the order of the task table (by offset
-    within the key); a move is a record whose driver differs from the one of
-    the key's previous, not deleted, row.  Deletions and unassignments are not
-    moves.
+    A task's records are taken in the order of the task table; a move is a
+    record whose driver differs from the one of the key's previous, not
+    deleted, row.  Deletions and unassignments are not moves.
     """
-    log = task_table_log(spark, tables).distinct()
-    with_prev = previous_row(log, ["key"], ["offset", "partition"],
-                             F.floor(F.col("offset") / offsets_per_bucket), ["user_id", "deleted"], out="_prev")
+    with_prev = with_previous(task_table_log(spark, tables).distinct(), ["user_id", "deleted"])
     moved = with_prev.where(~F.col("deleted") & F.col("user_id").isNotNull() & F.col("_prev").isNotNull()
                             & ~F.col("_prev.deleted") & F.col("_prev.user_id").isNotNull()
                             & (F.col("_prev.user_id") != F.col("user_id")))

@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE, so the table is a folder of batch folders
 (``batch_id=N``).  Each batch folder holds, per key and source partition, the
-batch's latest change (a null value is a delete).  A batch is written to a
+batch's latest changes (a null value is a delete).  A batch is written to a
 staging folder and renamed into place only when complete, so readers never
 see half of one; writing batch N again replaces the same folder, so a
 replayed batch leaves the table unchanged.  A snapshot applies the
@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.tables import latest_per_key
+from keyflow.operators.tables import latest_per_key, latest_per_partition
 
 CHANGE_COLUMNS = ["key", "partition", "offset", "timestamp", "value"]
 
@@ -50,8 +50,8 @@ def publish_folder(df: DataFrame, folder: str, batch_id: int) -> bool:
 
 def publish_batch(changes: DataFrame, table_dir: str, batch_id: int) -> bool:
     """Publish one batch of changes (``key, partition, offset, timestamp, value``) of a keyed table."""
-    compact = latest_per_key(changes.select(*CHANGE_COLUMNS), ["key"], ["value"])
-    return publish_folder(compact, table_dir, batch_id)
+    latest = latest_per_partition(changes.select(*CHANGE_COLUMNS), ["key"], ["value"])
+    return publish_folder(latest, table_dir, batch_id)
 
 
 def published_batches(spark: SparkSession, folder: str) -> list[int]:

@@ -11,7 +11,7 @@ from keyflow.functions.jsonfields import time_field
 from keyflow.functions.shifts import is_active
 from keyflow.functions.text import line_words
 from keyflow.operators.asof import asof_lookup
-from keyflow.operators.decode import decode_tasks
+from keyflow.operators.decode import decode_shifts, decode_tasks
 from keyflow.operators.tables import fold_zero_deletes, latest_nonzero
 from keyflow.plans import drivers, tables as task_tables, text
 from keyflow.session import scratch_dir
@@ -231,3 +231,41 @@ def test_pair_counts_do_not_depend_on_bucket_splits(spark, tiny, odd):
         for splits in (2, 4, 9):
             got = {r.key: r.value for r in drivers.pair_counts_from(tasks, shifts, splits=splits).collect()}
             assert got == base, splits
+
+
+def test_tasks_recorded_in_several_partitions(spark):
+    # Made-up tasks: 1 moves from A to B in a partition with lower offsets, 2 stays in one partition and its last record is a late one.
+    def moved(partition, offset, ts, task_id, driver):
+        return rec("tasks", partition, offset, t(ts), str(task_id), {"task_id": task_id, "user_id": driver})
+    log = [moved(0, 10, 1, 1, "A"), moved(1, 3, 5, 1, "B"), moved(0, 11, 9, 2, "A"), moved(0, 12, 4, 2, "C"), moved(0, 13, 3, 1, "D")]
+    folder = write_tables(spark, {"task_log": log_df(spark, log)})
+    assert {r.key: r.value for r in task_tables.table_aggregate_retract(spark, folder).collect()} == {"B": 1, "C": 1}
+    deltas = task_tables.table_regroup_deltas(spark, folder).groupBy("grp").agg(F.sum("delta").alias("value")).where("value != 0").collect()
+    assert {r.grp: r.value for r in deltas} == {"B": 1, "C": 1}
+    moves = sorted((r.key, r.from_driver, r.to_driver) for r in task_tables.task_reassignments(spark, folder).collect())
+    assert moves == [("1", "A", "D"), ("1", "D", "B"), ("2", "A", "C")]
+
+
+@pytest.mark.parametrize("value", ['{"task_id":1}] trailing', '{"task_id":1}],[{"task_id":2}', '{"task_id":1},2] x', '{"task_id":1}}', '{"task_id":1},"a":2', "[]", "3", ""])
+def test_payloads_that_are_not_one_object(spark, value):
+    # Payloads broken on purpose.
+    good, bad = decode_tasks(log_df(spark, [rec("tasks", 0, 0, t(0), "1", value), rec("tasks", 0, 1, t(0), "1", ' {"task_id":1}\n')]))
+    assert ([r.offset for r in good.collect()], [r.offset for r in bad.collect()]) == ([1], [0])
+
+
+# Made-up shift payloads with the decoded (shift_id, id, user_id, start_shift, end_shift), or None if they are to be rejected.
+SHIFT_PAYLOADS = [
+    ({"shift_id": "7", "shift": {"id": 8, "user_id": 12, "start_shift": 1772409600000, "end_shift": "2026-03-02T01:00:00+01:00"}}, (7, 8, "12", t(0), t(0))),
+    ({"shift": {"user_id": "a", "end_shift": None, "unknown": 1}}, (0, 0, "a", None, None)),
+    ({"shift_id": 3, "shift": None, "lat": 1.5}, (3, None, None, None, None)),
+    ({"shift_id": 3.5}, None), ({"shift": 4}, None), ({"shift": {"user_id": {"a": 1}}}, None), ({"shift": {"user_id": True}}, None),
+    ({"shift": {"start_shift": "2026-03-02T00:00:00"}}, None), ({"shift": {"start_shift": 1.5}}, None), ({"lat": [1]}, None),
+]
+
+
+def test_decoded_shifts(spark):
+    records = log_df(spark, [rec("shifts", 0, i, t(0), None, payload) for i, (payload, _) in enumerate(SHIFT_PAYLOADS)])
+    good, bad = decode_shifts(records)
+    got = {r.offset: (r.shift_id, *(r.shift[f] if r.shift else None for f in ("id", "user_id", "start_shift", "end_shift"))) for r in good.collect()}
+    assert got == {i: want for i, (_, want) in enumerate(SHIFT_PAYLOADS) if want}
+    assert {r.offset for r in bad.collect()} == {i for i, (_, want) in enumerate(SHIFT_PAYLOADS) if not want}
