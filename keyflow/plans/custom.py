@@ -8,6 +8,9 @@ plain pandas code over Series, handed to the operators in
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from datetime import timedelta
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -15,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import utf8_text
+from keyflow.operators.folds import fold_events
+from keyflow.operators.tables import fold_zero_deletes
 from keyflow.operators.udf import filter_records, flat_map_values, join_combine, map_key
-from keyflow.plans.drivers import decoded_shifts, decoded_tasks, first_task_times
+from keyflow.plans.drivers import decoded_shifts, decoded_tasks, first_task_times, shift_activity_flags, task_events
 from keyflow.operators.asof import counts_before
 from keyflow.sources.logs import records, table_path
 
@@ -87,3 +92,41 @@ def custom_flat_mapper(spark: SparkSession, tables: str) -> DataFrame:
                      utf8_text(F.col("value")).alias("line")).where(F.col("line").isNotNull())
     out = flat_map_values(lines, split_like_java, ["line"], "string", out="token", with_pos=True)
     return out.select("partition", "offset", "key", F.col("pos").cast("int"), "token")
+
+
+def roster_state(state: int | None, event: Any) -> int | None:
+    """User reducer: the first flag is stored whatever it is; later a 0 removes the driver and a 1 puts it back."""
+    return event.v if state is None or event.v else None
+
+
+def custom_keyed_fold(spark: SparkSession, tables: str, step: Callable[[Any, Any], Any] | None = None,
+                      initial: Callable[[], Any] = lambda: None) -> DataFrame:
+    """Each driver's shift activity flags (``event.v``, 1 or 0) folded in order by the caller's function.
+
+    Without a function the roster's own reducer is used, ``roster_state``. What it leaves follows from a driver's last 1 and the
+    number of flags after it, which are counted without passing a driver's events through one task.
+    """
+    flags = shift_activity_flags(spark, tables).where(F.col("key").isNotNull()).withColumn("v", F.col("active").cast("long"))
+    if step is None:
+        return fold_zero_deletes(flags)
+    return fold_events(flags, "key", ["ts", "partition", "offset"], step, "value bigint", initial)
+
+
+def driver_task_digests(spark: SparkSession, tables: str, at_most_every: timedelta = timedelta(hours=1),
+                        step: Callable[[Any, Any], Any] | None = None, initial: Callable[[], Any] = lambda: None, output: str = "value bigint") -> DataFrame:
+    """Each driver's task updates grouped into digests, so that a driver is notified at most once an hour.
+
+    A digest opens with the first event that comes an hour or more after the one before it opened. With a ``step`` of the caller's, each driver's events
+    (``task_id``, ``ts``, ``partition``, ``offset``) are folded from ``initial()`` by it instead, into the columns of ``output``.
+    """
+    events, order = task_events(spark, tables).withColumnRenamed("driver", "key"), ["ts", "partition", "offset"]
+    if step is not None:
+        return fold_events(events, "key", order, step, output, initial, result=lambda state: state if isinstance(state, tuple) else (state,))
+
+    def add(digest: tuple | None, event: Any) -> tuple:
+        start, _, updates, tasks = digest or (event.ts, None, 0, set())
+        tasks.add(event.task_id)
+        return start, event.ts, updates + 1, tasks
+
+    return fold_events(events, "key", order, add, "start timestamp, end timestamp, updates bigint, tasks bigint",
+                       closes=lambda digest, event: event.ts - digest[0] >= at_most_every, result=lambda d: (*d[:3], len(d[3] - {None})))

@@ -18,7 +18,6 @@ from keyflow.functions.shifts import is_active
 from keyflow.operators.asof import counts_before
 from keyflow.operators.running import BUCKET_SECONDS
 from keyflow.operators.decode import accepted, decode_shifts_flagged, decode_tasks_flagged
-from keyflow.operators.tables import fold_zero_deletes
 from keyflow.schemas import SHIFT_EVENT, TASK
 from keyflow.sources.logs import read_log, records, table_path
 
@@ -241,9 +240,9 @@ def shift_activity_flags(spark: SparkSession, tables: str) -> DataFrame:
     return s.select("partition", "offset", F.col("shift.user_id").alias("key"), "ts", active.alias("active"))
 
 
-def shift_latest_state(spark: SparkSession, tables: str) -> DataFrame:
-    """The last known state of each shift id."""
-    s = decoded_shifts(spark, tables, dedupe=False).where(F.col("shift").isNotNull() & (F.col("shift.id") != 0))
+def latest_shift_states(shifts: DataFrame) -> DataFrame:
+    """The last known state of each shift id among accepted shift rows."""
+    s = shifts.where(F.col("shift").isNotNull() & (F.col("shift.id") != 0))
     last = s.groupBy(F.col("shift.id").alias("shift_id")).agg(F.max_by(
         F.struct(F.col("shift.user_id").alias("user_id"), F.col("shift.start_shift").alias("start_shift"),
                  F.col("shift.end_shift").alias("end_shift"), "ts"),
@@ -251,10 +250,9 @@ def shift_latest_state(spark: SparkSession, tables: str) -> DataFrame:
     return last.select("shift_id", "e.*")
 
 
-def custom_keyed_fold(spark: SparkSession, tables: str) -> DataFrame:
-    """The ordered roster reduce over shift activity flags, in which a first zero is stored."""
-    flags = shift_activity_flags(spark, tables).where(F.col("key").isNotNull())
-    return fold_zero_deletes(flags.withColumn("v", F.col("active").cast("long")))
+def shift_latest_state(spark: SparkSession, tables: str) -> DataFrame:
+    """The last known state of each shift id."""
+    return latest_shift_states(decoded_shifts(spark, tables, dedupe=False))
 
 
 def _active_shifts(spark: SparkSession, tables: str, once: bool = True) -> DataFrame:
