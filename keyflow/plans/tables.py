@@ -24,21 +24,24 @@ def table_latest_by_key(spark: SparkSession, tables: str) -> DataFrame:
     return cur.where(F.col("value").isNotNull()).select("key", "value")
 
 
-def task_table_log(spark: SparkSession, tables: str) -> DataFrame:
+def table_updates(recs: DataFrame) -> DataFrame:
     """Task records usable as table updates: key text, position, driver and delete flag.
 
     Records with a null key are ignored, and records whose non-null value is
     rejected by the task decoder change nothing.  Payloads are decoded as
     stored; callers that need each record once drop copies on these narrow rows.
     """
-    recs = (read_log(spark, table_path(tables, TASKS)).where(F.col("key").isNotNull())
-            .select("topic", "partition", "offset", "key", "value", "timestamp"))
-    flagged = decode_tasks_flagged(recs)
-    usable = flagged.where(F.col("value").isNull() | ~F.col("_bad"))
+    keyed = recs.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "key", "value", "timestamp")
+    usable = decode_tasks_flagged(keyed).where(F.col("value").isNull() | ~F.col("_bad"))
     return usable.select("key", "partition", "offset", F.col("ts").alias("timestamp"), "user_id",
                          F.col("value").isNull().alias("deleted"))
 
 
+def task_table_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The updates of the task table (see :func:`table_updates`)."""
+    return table_updates(read_log(spark, table_path(tables, TASKS)))
+
+
 def table_aggregate_retract(spark: SparkSession, tables: str) -> DataFrame:
     """Tasks currently assigned to each driver; reassignment and deletion retract them."""
     cur = latest_per_key(task_table_log(spark, tables), ["key"], ["user_id", "deleted"])

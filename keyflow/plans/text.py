@@ -78,23 +78,24 @@ def coalesced_updates(spark: SparkSession, tables: str, interval_seconds: int =
     return per.select("word", "start", w.cast("long").alias("count"))
 
 
-def late_records(spark: SparkSession, tables: str, delay_seconds: int = 86400,
-                 offsets_per_bucket: int = 100_000) -> DataFrame:
-    """Text records that arrive after their last window has closed under the delay.
+def with_watermark(recs: DataFrame, delay_seconds: int = 86400, offsets_per_bucket: int = 100_000) -> DataFrame:
+    """Records (``topic``, ``partition``, ``offset``, ``ts``) with ``watermark`` and whether they are ``late``.
 
-    A record's watermark is the greatest timestamp among earlier offsets of its
-    partition, minus the delay.  The record is late when the end of the later
-    of its two hopping windows is at or before that watermark.
+    A record's watermark is the greatest timestamp among earlier offsets of its partition, or ``seen`` before them where
+    the records have such a column, minus the delay. The record is late when the end of the later of its two hopping windows is at or before it.
     """
-    recs = records(spark, table_path(tables, LINES), ["timestamp"]).withColumnRenamed("timestamp", "ts")
-    seen = running_max_before(recs, ["topic", "partition"], "offset",
-                              F.floor(F.col("offset") / offsets_per_bucket), "ts", "_max_before")
-    watermark = F.col("_max_before") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
+    marked = running_max_before(recs, ["topic", "partition"], "offset", F.floor(F.col("offset") / offsets_per_bucket), "ts", "_max_before")
+    greatest = F.greatest("_max_before", "seen") if "seen" in recs.columns else F.col("_max_before")
     half = 500_000
     last_end = F.timestamp_micros((F.floor(F.unix_micros("ts") / half) + 2) * half)
-    return (seen.withColumn("watermark", watermark)
-                .where(F.col("watermark").isNotNull() & (last_end <= F.col("watermark")))
-                .select("partition", "offset", "ts", "watermark"))
+    marked = marked.withColumn("watermark", greatest - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds)))
+    return marked.withColumn("late", F.coalesce(last_end <= F.col("watermark"), F.lit(False))).drop("_max_before", "seen")
+
+
+def late_records(spark: SparkSession, tables: str, delay_seconds: int = 86400) -> DataFrame:
+    """Text records that arrive after their last window has closed under the delay."""
+    recs = records(spark, table_path(tables, LINES), ["timestamp"]).withColumnRenamed("timestamp", "ts")
+    return with_watermark(recs, delay_seconds).where("late").select("partition", "offset", "ts", "watermark")
 
 
 def peek_metrics(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,8 +5,9 @@ Plain Parquet has no MERGE, so the table is a folder of batch folders
 batch's latest changes (a null value is a delete).  A batch is written to a
 staging folder and renamed into place only when complete, so readers never
 see half of one; writing batch N again replaces the same folder, so a
-replayed batch leaves the table unchanged.  A snapshot applies the
-latest-record rule over all batch folders and drops deletes.
+replayed batch leaves the table unchanged.  Every so many batches the latest changes
+of all of them are written together.  A snapshot applies the latest-record rule to
+that and the batches since, and drops deletes.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from keyflow.operators.tables import latest_per_key, latest_per_partition
 
 CHANGE_COLUMNS = ["key", "partition", "offset", "timestamp", "value"]
+#: Batches after which a table's latest changes are written together again.
+COMPACT_EVERY = 20
+TOGETHER = "_together"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,7 +55,10 @@ def publish_folder(df: DataFrame, folder: str, batch_id: int) -> bool:
 def publish_batch(changes: DataFrame, table_dir: str, batch_id: int) -> bool:
     """Publish one batch of changes (``key, partition, offset, timestamp, value``) of a keyed table."""
     latest = latest_per_partition(changes.select(*CHANGE_COLUMNS), ["key"], ["value"])
-    return publish_folder(latest, table_dir, batch_id)
+    published = publish_folder(latest, table_dir, batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        compact(changes.sparkSession, table_dir, batch_id)
+    return published
 
 
 def published_batches(spark: SparkSession, folder: str) -> list[int]:
@@ -107,15 +114,20 @@ def read_changes(spark: SparkSession, table_dir: str) -> DataFrame:
                  .select(*CHANGE_COLUMNS, "batch_id"))
 
 
+def latest_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The changes that decide the current table: those last written together, and the batches since."""
+    together = published_batches(spark, f"{table_dir}/{TOGETHER}")
+    since = [n for n in published_batches(spark, table_dir) if not together or n > together[-1]]
+    folders = [f"{table_dir}/{TOGETHER}/batch_id={n}" for n in together[-1:]] + [f"{table_dir}/batch_id={n}" for n in since]
+    return reduce(DataFrame.unionByName, (spark.read.parquet(folder).select(*CHANGE_COLUMNS) for folder in folders))
+
+
 def snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current table: one row per key whose latest change is not a delete."""
-    changes = read_changes(spark, table_dir)
-    cur = latest_per_key(changes, ["key"], ["value"])
+    cur = latest_per_key(latest_changes(spark, table_dir), ["key"], ["value"])
     return cur.where(F.col("value").isNotNull()).select("key", "value")
 
 
-def compact(spark: SparkSession, table_dir: str, target_dir: str) -> str:
-    """Write the latest change per key (deletes kept) as one batch folder of a new table version."""
-    cur = latest_per_key(read_changes(spark, table_dir), ["key"], ["value"])
-    publish_batch(cur.select(*CHANGE_COLUMNS), target_dir, 0)
-    return target_dir
+def compact(spark: SparkSession, table_dir: str, batch_id: int) -> None:
+    """Write the latest changes of all batches up to ``batch_id`` together (deletes kept), so that readers need only those."""
+    publish_folder(latest_per_partition(latest_changes(spark, table_dir), ["key"], ["value"]), f"{table_dir}/{TOGETHER}", batch_id)
