@@ -8,10 +8,10 @@ than once per row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,3 +65,27 @@ def flat_map_values(df: DataFrame, fn: Column | UserFn, args: list[str], element
     if with_pos:
         return df.select(*keep, F.posexplode(arr).alias("pos", out))
     return df.select(*keep, F.explode(arr).alias(out))
+
+
+def line_function(fn: Callable[..., Iterator[tuple]], return_type: str):
+    """A function that yields rows for its arguments, as a table function."""
+    class Rows:
+        def eval(self, *args):
+            yield from fn(*args)
+
+    return F.udtf(Rows, returnType=return_type)
+
+
+def register_line_function(spark: SparkSession, name: str, fn: Callable[..., Iterator[tuple]], return_type: str) -> None:
+    """Make a function that yields rows callable from SQL: ``SELECT ... FROM lines, LATERAL name(line)``."""
+    ship_package(spark)
+    spark.udtf.register(name, line_function(fn, return_type))
+
+
+def flat_map_lines(df: DataFrame, fn: Callable[..., Iterator[tuple]], arg: str, return_type: str) -> DataFrame:
+    """Each row of ``df`` with every row that ``fn`` yields for its ``arg``.
+
+    Rows are passed on as they are yielded, so what one line gives need not fit in an array.
+    """
+    ship_package(df.sparkSession)
+    return df.lateralJoin(line_function(fn, return_type)(F.col(arg).outer()))

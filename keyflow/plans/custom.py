@@ -8,7 +8,7 @@ plain pandas code over Series, handed to the operators in
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from typing import Any
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.codecs import utf8_text
 from keyflow.operators.folds import fold_events
 from keyflow.operators.tables import fold_zero_deletes
-from keyflow.operators.udf import filter_records, flat_map_values, join_combine, map_key
+from keyflow.operators.udf import filter_records, flat_map_lines, join_combine, map_key
 from keyflow.plans.drivers import decoded_shifts, decoded_tasks, first_task_times, shift_activity_flags, task_events
 from keyflow.operators.asof import counts_before
 from keyflow.sources.logs import records, table_path
@@ -67,22 +67,20 @@ def custom_mapper(spark: SparkSession, tables: str) -> DataFrame:
     return joined.select("partition", "offset", F.col("driver").alias("key"), "value")
 
 
-def split_like_java(lines: pd.Series) -> pd.Series:
+def split_like_java(line: str | None) -> Iterator[tuple[int, str]]:
     """User flat mapper: lower-case and split on runs of non-word ASCII characters.
 
     Like Java's ``String.split``, a leading empty token is kept and trailing
     empty tokens are dropped; an empty line gives one empty token.
     """
-    def one(line):
-        if line is None:
-            return []
-        parts = re.split(r"[^A-Za-z0-9_]+", line.lower())
-        if parts == [""]:
-            return [""]
-        while parts and parts[-1] == "":
-            parts.pop()
-        return parts
-    return lines.map(one)
+    if line == "":
+        yield 0, ""
+    lower, at = (line or "").lower(), 0
+    for pos, separator in enumerate(re.finditer(r"[^A-Za-z0-9_]+|\Z", lower)):
+        # Only the first token can be empty, and it counts if another follows.
+        if separator.start() > at or (pos == 0 and re.search(r"[A-Za-z0-9_]", lower)):
+            yield pos, lower[at:separator.start()]
+        at = separator.end()
 
 
 def custom_flat_mapper(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,8 +88,7 @@ def custom_flat_mapper(spark: SparkSession, tables: str) -> DataFrame:
     r = records(spark, table_path(tables, "line_log"), ["key", "value"])
     lines = r.select("partition", "offset", utf8_text(F.col("key")).alias("key"),
                      utf8_text(F.col("value")).alias("line")).where(F.col("line").isNotNull())
-    out = flat_map_values(lines, split_like_java, ["line"], "string", out="token", with_pos=True)
-    return out.select("partition", "offset", "key", F.col("pos").cast("int"), "token")
+    return flat_map_lines(lines, split_like_java, "line", "pos int, token string").drop("line")
 
 
 def roster_state(state: int | None, event: Any) -> int | None:

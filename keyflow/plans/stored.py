@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.decode import (
     decode_count_records_flagged, decode_shifts_flagged, decode_tasks_flagged, encode_keyed_longs, reject_columns)
-from keyflow.plans import drivers, logs, queues, results, text
+from keyflow.plans import drivers, logs, queues, reports, results, text
 from keyflow.schemas import RECORD_ID, SHIFT_EVENT, TASK
 from keyflow.session import run_dir
 from keyflow.sinks.files import write_text_lines
@@ -153,6 +153,25 @@ def changelog_compaction(spark: SparkSession, tables: str, store: str | None = N
     return spark.read.parquet(f"{folder}/batch_id={version}")
 
 
+def task_history(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Every task's versions, written as a new version of the table ``task_history``."""
+    folder = f"{store or run_dir(spark, 'history')}/task_history"
+    version = max(published_batches(spark, folder), default=-1) + 1
+    publish_folder(reports.task_history(spark, tables), folder, version)
+    return spark.read.parquet(f"{folder}/batch_id={version}")
+
+
+def log_archive(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """All record logs archived by topic and day, each record once and unchanged; returns what each day holds.
+
+    The folder ``archive`` has the topic and day of its records in the paths of their files, as ``log`` and ``day``.
+    """
+    recs = read_log(spark, *(table_path(tables, name) for name in logs.RECORD_LOGS)).dropDuplicates(RECORD_ID)
+    dated = recs.withColumns({"log": F.col("topic"), "day": F.to_date("timestamp")})
+    archived = publish_new(dated, f"{store or run_dir(spark, 'archive')}/archive", RECORD_ID, ["log", "day"])
+    return archived.groupBy("topic", "day").agg(F.count("*").alias("records"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"))
+
+
 def _with_lines(rows: DataFrame, store: str, line: Column) -> DataFrame:
     """The rows, published, and each as a line of text files beside them."""
     folder = f"{store}/records"

@@ -24,8 +24,8 @@ def table_latest_by_key(spark: SparkSession, tables: str) -> DataFrame:
     return cur.where(F.col("value").isNotNull()).select("key", "value")
 
 
-def table_updates(recs: DataFrame) -> DataFrame:
-    """Task records usable as table updates: key text, position, driver and delete flag.
+def table_updates(recs: DataFrame, fields: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Task records usable as table updates: key text, position, the named fields and the delete flag.
 
     Records with a null key are ignored, and records whose non-null value is
     rejected by the task decoder change nothing.  Payloads are decoded as
@@ -33,7 +33,7 @@ def table_updates(recs: DataFrame) -> DataFrame:
     """
     keyed = recs.where(F.col("key").isNotNull()).select("topic", "partition", "offset", "key", "value", "timestamp")
     usable = decode_tasks_flagged(keyed).where(F.col("value").isNull() | ~F.col("_bad"))
-    return usable.select("key", "partition", "offset", F.col("ts").alias("timestamp"), "user_id",
+    return usable.select("key", "partition", "offset", F.col("ts").alias("timestamp"), *fields,
                          F.col("value").isNull().alias("deleted"))
 
 

@@ -32,7 +32,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def publish_folder(df: DataFrame, folder: str, batch_id: int) -> bool:
+def publish_folder(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as ``folder/batch_id=N`` atomically, once.
 
     The rows go to a staging folder and are renamed into place when complete.
@@ -45,7 +45,7 @@ def publish_folder(df: DataFrame, folder: str, batch_id: int) -> bool:
     if fs.exists(final):
         return False
     staging = f"{folder}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").parquet(staging)
+    df.write.mode("overwrite").parquet(staging, partitionBy=partition_by)
     fs.mkdirs(final.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
         raise OSError(f"could not publish batch {batch_id} of {folder}")
@@ -68,10 +68,11 @@ def published_batches(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
 
 
-def publish_new(rows: DataFrame, folder: str, identity: list[str]) -> DataFrame:
+def publish_new(rows: DataFrame, folder: str, identity: list[str], partition_by: list[str] | None = None) -> DataFrame:
     """Publish the rows that ``folder`` does not hold yet as its next batch; return all it then holds.
 
     ``identity`` names the columns that tell rows apart, so running a job again adds nothing twice.
+    Files of different values of ``partition_by`` lie in folders of their own.
     """
     spark, fresh = rows.sparkSession, rows
     done = published_batches(spark, folder)
@@ -80,7 +81,7 @@ def publish_new(rows: DataFrame, folder: str, identity: list[str]) -> DataFrame:
         held = reader.parquet(folder).select(*(F.col(c).alias(f"_{c}") for c in identity))
         same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in identity))
         fresh = rows.join(held, same, "left_anti")
-    publish_folder(fresh, folder, max(done, default=-1) + 1)
+    publish_folder(fresh, folder, max(done, default=-1) + 1, partition_by)
     return reader.parquet(folder).select(*rows.columns)
 
 

@@ -72,8 +72,9 @@ def _norm_value(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
         return dt.datetime.combine(v, dt.time())
-    if isinstance(v, float) and v.is_integer():
-        return int(v)
+    if isinstance(v, float):
+        # Logarithms may differ in the last digits.
+        return int(v) if v.is_integer() else round(v, 9)
     if isinstance(v, np.ndarray):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
