@@ -7,6 +7,8 @@ checked by itself on whole tables.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,10 +125,10 @@ def parse_event_times(spark: SparkSession, tables: str) -> DataFrame:
                     F.col("shift.end_shift").alias("end_shift"), F.col("shift.created_at").alias("created_at"))
 
 
-def compare_to_clock(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each shift's start and end lie against the processing clock: -1 before, 0 at, 1 after."""
+def compare_to_clock(spark: SparkSession, tables: str, clock: datetime | None = None) -> DataFrame:
+    """Where each shift's start and end lie against a clock, by default the processing time: -1 before, 0 at, 1 after."""
     s = shift_events(spark, tables)
-    now = F.current_timestamp()
+    now = F.current_timestamp() if clock is None else F.lit(clock)
 
     def place(c):
         return F.when(c < now, -1).when(c == now, 0).when(c > now, 1)

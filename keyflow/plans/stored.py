@@ -7,6 +7,8 @@ new, so a stopped job is simply run again. Records that cannot be decoded go to
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,7 @@ from keyflow.operators.decode import (
 from keyflow.plans import drivers, logs, queues, reports, results, text
 from keyflow.schemas import RECORD_ID, SHIFT_EVENT, TASK
 from keyflow.session import run_dir
-from keyflow.sinks.files import write_text_lines
-from keyflow.sinks.keyed_table import publish_folder, publish_new, published_batches, read_changes, refresh
+from keyflow.sinks.keyed_table import publish_changed, publish_folder, publish_new, published_batches, read_changes, refresh
 from keyflow.sources.logs import read_log, records, table_path
 from keyflow.sources.offsets import committed_positions, new_positions, records_to_process
 
@@ -129,9 +130,9 @@ def change_feed(spark: SparkSession, tables: str, store: str | None = None) -> D
 
 
 def active_drivers_change_feed(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """The published feed of the active-driver table. A late record that alters an earlier change adds the altered one."""
-    return publish_new(drivers.active_drivers_change_feed(spark, tables), f"{store or run_dir(spark, 'driver-feed')}/feed",
-                       ["partition", "offset", "op", "value"])
+    """The published feed of the active-driver table. A late record that alters an earlier change adds the altered one to a later batch."""
+    return publish_changed(drivers.active_drivers_change_feed(spark, tables), f"{store or run_dir(spark, 'driver-feed')}/feed",
+                           ["partition", "offset"])
 
 
 def on_shift_roster_change_feed(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
@@ -173,11 +174,15 @@ def log_archive(spark: SparkSession, tables: str, store: str | None = None) -> D
 
 
 def _with_lines(rows: DataFrame, store: str, line: Column) -> DataFrame:
-    """The rows, published, and each as a line of text files beside them."""
-    folder = f"{store}/records"
+    """The rows, published, and each as a line of text files beside them.
+
+    Every batch of rows has its batch of lines. One that a stopped run left out is written by the next.
+    """
+    folder, lines, spark = f"{store}/records", f"{store}/lines", rows.sparkSession
     held = publish_new(rows, folder, [c for c in RECORD_ID if c in rows.columns])
-    batch_id = published_batches(rows.sparkSession, folder)[-1]
-    write_text_lines(rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/batch_id={batch_id}").select(line.alias("line")), f"{store}/lines")
+    for batch_id in sorted(set(published_batches(spark, folder)) - set(published_batches(spark, lines))):
+        batch = spark.read.schema(rows.schema).parquet(f"{folder}/batch_id={batch_id}")
+        publish_folder(batch.select(line.alias("line")), lines, batch_id, file_format="text")
     return held
 
 
@@ -192,11 +197,12 @@ def event_id_trace(spark: SparkSession, tables: str, store: str | None = None) -
                        F.concat_ws(" ", "topic", "partition", "offset", F.coalesce(F.col("id").cast("string"), F.lit("null"))))
 
 
-def offset_replay(spark: SparkSession, tables: str, store: str | None = None, group: str = "driver-activity") -> DataFrame:
-    """The records a consumer group has still to process; its new positions are then recorded in the store.
+def offset_replay(spark: SparkSession, tables: str, store: str | None = None, group: str = "driver-activity",
+                  process: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """The records a consumer group has still to process. ``process`` is called with them, then the new positions are recorded.
 
-    Each run on a store takes up where the last one ended. A run that stopped before it recorded its positions
-    is finished first, with the records that it had taken.
+    Each run on a store takes up where the last one ended. If ``process`` fails, or the run stops before the positions are recorded, the
+    next run hands over the same records again.
     """
     store = store or run_dir(spark, "offset-replay")
     commits = spark.read.parquet(table_path(tables, "offset_commits")).select("consumer_group", "topic", "partition", "next_offset")
@@ -206,5 +212,7 @@ def offset_replay(spark: SparkSession, tables: str, store: str | None = None, gr
     recs = read_log(spark, table_path(tables, logs.TASKS), table_path(tables, logs.SHIFTS)).select(*RECORD_ID)
     publish_folder(records_to_process(recs, committed_positions(commits, group)).distinct(), f"{store}/taken", runs)
     taken = spark.read.parquet(f"{store}/taken/batch_id={runs}").select(*RECORD_ID)
+    if process is not None:
+        process(taken)
     publish_folder(new_positions(taken, group), f"{store}/positions", runs)
     return taken

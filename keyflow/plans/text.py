@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.codecs import utf8_text
 from keyflow.operators.decode import encode_keyed_longs
-from keyflow.operators.running import running_count, running_max_before, time_bucket
+from keyflow.operators.running import running_count, running_max_before, running_sum, time_bucket
 from keyflow.operators.words import count_words, occurrences, window_counts
 from keyflow.session import run_dir
 from keyflow.sinks.files import write_topic
@@ -74,8 +74,8 @@ def coalesced_updates(spark: SparkSession, tables: str, interval_seconds: int =
     occ = occurrences(text_lines(spark, tables), keep=["ts"])
     start = F.timestamp_micros(time_bucket(F.col("ts"), interval_seconds) * interval_seconds * 1_000_000)
     per = occ.groupBy("word", start.alias("start")).agg(F.count(F.lit(1)).alias("n"))
-    w = F.sum("n").over(Window.partitionBy("word").orderBy("start"))
-    return per.select("word", "start", w.cast("long").alias("count"))
+    summed = running_sum(per, ["word"], [F.col("start")], time_bucket(F.col("start"), 3600 * interval_seconds), "n", "count")
+    return summed.select("word", "start", "count")
 
 
 def with_watermark(recs: DataFrame, delay_seconds: int = 86400, offsets_per_bucket: int = 100_000) -> DataFrame:

@@ -23,12 +23,6 @@ def write_topic(records: DataFrame, folder: str) -> str:
     return folder
 
 
-def write_text_lines(lines: DataFrame, folder: str, column: str = "line") -> str:
-    """Add one text line per row to the files of ``folder``."""
-    lines.select(column).write.mode("append").text(folder)
-    return folder
-
-
 def write_kafka(records: DataFrame, servers: str, options: dict | None = None) -> None:
     """Write keyed records (``topic``, ``key``, ``value`` bytes) to Kafka (needs the Kafka connector)."""
     w = records.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers)

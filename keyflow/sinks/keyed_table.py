@@ -32,7 +32,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def publish_folder(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
+def publish_folder(df: DataFrame, folder: str, batch_id: int, partition_by: list[str] | None = None,
+                   file_format: str = "parquet") -> bool:
     """Write ``df`` as ``folder/batch_id=N`` atomically, once.
 
     The rows go to a staging folder and are renamed into place when complete.
@@ -45,7 +46,7 @@ def publish_folder(df: DataFrame, folder: str, batch_id: int, partition_by: list
     if fs.exists(final):
         return False
     staging = f"{folder}/_staging/batch_id={batch_id}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").parquet(staging, partitionBy=partition_by)
+    df.write.mode("overwrite").save(staging, file_format, partitionBy=partition_by)
     fs.mkdirs(final.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
         raise OSError(f"could not publish batch {batch_id} of {folder}")
@@ -85,6 +86,25 @@ def publish_new(rows: DataFrame, folder: str, identity: list[str], partition_by:
     return reader.parquet(folder).select(*rows.columns)
 
 
+def publish_changed(rows: DataFrame, folder: str, identity: list[str]) -> DataFrame:
+    """Publish the rows that are new or differ from the newest one of their ``identity``; return the newest of each.
+
+    A later batch replaces what earlier ones say of the same identity, so followers of ``folder`` apply its batches in order.
+    """
+    spark, rest = rows.sparkSession, [c for c in rows.columns if c not in identity]
+
+    def newest() -> DataFrame:
+        held = spark.read.parquet(folder).groupBy(*identity).agg(F.max_by(F.struct(*rest), "batch_id").alias("r"))
+        return held.select(*identity, "r.*").select(*rows.columns)
+
+    done, fresh = published_batches(spark, folder), rows
+    if done:
+        held = newest().select(*(F.col(c).alias(f"_{c}") for c in rows.columns))
+        fresh = rows.join(held, reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns)), "left_anti")
+    publish_folder(fresh, folder, max(done, default=-1) + 1)
+    return newest()
+
+
 def as_changes(rows: DataFrame, batch_id: int, key: str = "key", value: str = "value") -> DataFrame:
     """Keyed values as table changes ordered by batch; a null value deletes its key."""
     return rows.select(F.col(key).alias("key"), F.lit(0).alias("partition"), F.lit(batch_id).cast("long").alias("offset"),

@@ -5,7 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from keyflow.plans import drivers, results, streams, text
+from keyflow.operators.words import occurrences, window_counts
+from keyflow.plans import drivers, logs, results, streams, tables, text
+from keyflow.sinks import keyed_table
 from keyflow.sinks.keyed_table import publish_batch, snapshot
 from keyflow.sources.logs import land_log, read_log, table_path
 from keyflow.streaming import jobs
@@ -79,12 +81,12 @@ def test_materialized_table_equals_batch_and_replay_is_idempotent(spark, tiny):
 
 
 def test_active_drivers_stream_equals_batch(spark, tiny, odd):
-    for tables in (tiny, odd):
+    for folder in (tiny, odd):
         def run(base, tasks, shifts):
             jobs.active_drivers_stream(spark, tasks, shifts, os.path.join(base, "work"), os.path.join(base, "table"))
-        base = run_in_waves(spark, tables, ["task_log", "shift_log"], run)
+        base = run_in_waves(spark, folder, ["task_log", "shift_log"], run)
         assert_same_rows(snapshot(spark, os.path.join(base, "table")),
-                         drivers.active_drivers(spark, tables).toPandas())
+                         drivers.active_drivers(spark, folder).toPandas())
 
 
 def test_change_feed_published_and_followed(spark, tiny):
@@ -138,8 +140,8 @@ def test_streamed_drivers_tell_very_large_task_ids_apart(spark):
 
 
 def test_windowed_counts_of_a_log_stored_partition_by_partition(spark):
-    tables = tempfile.mkdtemp(prefix="keyflow-stream-")
-    lines, day = table_path(tables, "line_log"), 86400
+    folder = tempfile.mkdtemp(prefix="keyflow-stream-")
+    lines, day = table_path(folder, "line_log"), 86400
 
     def land(partition, days):
         log_df(spark, [rec("lines", partition, d, t(d * day), value=f"word day{d}") for d in days]).coalesce(1).write.mode("append").parquet(lines)
@@ -147,14 +149,52 @@ def test_windowed_counts_of_a_log_stored_partition_by_partition(spark):
     for partition in (0, 1):
         land(partition, range(5))
         land(partition, range(5, 10))
-    assert_same_rows(streams.windowed_word_count_stream(spark, tables), text.windowed_word_count(spark, tables).toPandas())
+    assert_same_rows(streams.windowed_word_count_stream(spark, folder), text.windowed_word_count(spark, folder).toPandas())
 
     def counted():
-        jobs.windowed_word_count_stream(spark, lines, os.path.join(tables, "table"), os.path.join(tables, "cp"))
-        return snapshot(spark, os.path.join(tables, "table")).agg(F.sum("value")).first()[0]
+        jobs.windowed_word_count_stream(spark, lines, os.path.join(folder, "table"), os.path.join(folder, "cp"))
+        return snapshot(spark, os.path.join(folder, "table")).agg(F.sum("value")).first()[0]
 
     assert counted() == 2 * 2 * 20
     land(2, [3])
     assert counted() == 2 * 2 * 20
     land(2, [9])
     assert counted() == 2 * 2 * 21
+
+
+def test_streams_of_touched_drivers_equal_batch(spark, odd):
+    def run(base, tasks, shifts):
+        jobs.assigned_tasks_stream(spark, tasks, os.path.join(base, "assigned"), os.path.join(base, "cp"))
+        jobs.task_counts_stream(spark, tasks, shifts, os.path.join(base, "work"), os.path.join(base, "counts"))
+    base = run_in_waves(spark, odd, ["task_log", "shift_log"], run)
+    assert_same_rows(snapshot(spark, os.path.join(base, "assigned")), tables.table_aggregate_retract(spark, odd).toPandas())
+    assert_same_rows(jobs.latest_task_counts(spark, os.path.join(base, "counts")), drivers.stream_table_asof_join(spark, odd).toPandas())
+    rejected = spark.read.parquet(os.path.join(base, "work", "quarantine")).drop("batch_id").distinct()
+    assert_same_rows(rejected, logs.decode_rejects(spark, odd).toPandas())
+
+
+def test_late_records_and_counts_make_up_the_whole(spark, odd):
+    base = tempfile.mkdtemp(prefix="keyflow-late-")
+    lines, whole = os.path.join(base, "lines"), read_log(spark, table_path(odd, "line_log"))
+    for low, high in ((0, 0.4), (0.4, 0.7), (0.7, 1)):
+        cut = whole.selectExpr("*", "percent_rank() over (partition by partition order by offset) as place")
+        part = cut.where((F.col("place") >= low) & ((F.col("place") < high) | F.lit(high == 1))).drop("place")
+        part.coalesce(1).write.mode("append").parquet(lines)
+        jobs.late_records_stream(spark, lines, base, os.path.join(base, "cp"), delay_seconds=3600)
+    late = spark.read.parquet(os.path.join(base, "late"))
+    assert late.count() > 3
+    assert_same_rows(late.select("partition", "offset", "ts", "watermark"), text.late_records(spark, odd, delay_seconds=3600).toPandas())
+    words = window_counts(occurrences(late.withColumn("value", F.col("value").cast("string")), keep=["ts"]), "1 second", "500 milliseconds")
+    both = spark.read.parquet(os.path.join(base, "counts")).select(words.columns).union(words)
+    assert_same_rows(both.groupBy("word", "start", "end").agg(F.sum("count").alias("count")), text.windowed_word_count(spark, odd).toPandas())
+
+
+def test_tables_are_read_from_their_last_compaction(spark, monkeypatch):
+    monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+    table = os.path.join(tempfile.mkdtemp(prefix="keyflow-table-"), "table")
+    for batch_id, values in enumerate(({"a": 1, "b": 1}, {"a": 2, "b": None}, {"c": 3}, {"a": None}, {"b": 5})):
+        rows = spark.createDataFrame(list(values.items()), "key string, value bigint")
+        publish_batch(keyed_table.as_changes(rows, batch_id), table, batch_id)
+    assert keyed_table.published_batches(spark, os.path.join(table, keyed_table.TOGETHER)) == [1, 3]
+    assert {r.key: r.value for r in snapshot(spark, table).collect()} == {"b": 5, "c": 3}
+    assert {r.batch_id for r in keyed_table.read_changes(spark, table).collect()} == set(range(5))
