@@ -134,17 +134,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     counts, marks = _labelled(texts, known)
     model = spark.sparkContext.broadcast(fit_neighbours(counts, marks) if len(marks) else None)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = [np.zeros(0)]
-            for block in term_counts(batch.column(batch.num_columns - 1).to_pylist()):
+            for block in term_counts(batch.to_pylist()):
                 votes = model.value.votes(model.value.project(block)) if model.value else np.full(len(block), 0.5)
                 found.append(np.where(block.any(axis=1), votes, 0.0))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate(found))], names=[*names, "score"])
-
-    rows = docs.drop("score", "predicted")
-    names = [f"c{i}" for i in range(len(rows.columns))]
-    kinds = ", ".join(f"{n} {f.dataType.simpleString()}" for n, f in zip(names, rows.schema, strict=True))
-    plain = rows.toDF(*names)
-    result = plain.withColumn("whole_text", F.col(names[rows.columns.index(text_col)])).mapInArrow(scored, f"{kinds}, score double")
-    return result.toDF(*rows.columns, "score").withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
+            yield pa.array(np.concatenate(found))
+
+    # Only the texts go to Python, and only the scores come back.
+    score = F.arrow_udf(scored, "double")(F.col(text_col))
+    return docs.drop("score", "predicted").withColumn("score", score).withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
