@@ -18,12 +18,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.graph import components
 from keyflow.llm.shingles import mix, shingle_sets
-from keyflow.llm.storage import kept
+from keyflow.llm.storage import Interim, kept
 from keyflow.session import ship_package
 
 #: Shingles whose frequency is broadcast, 16 bytes each; the rest count as rare.
@@ -31,7 +32,11 @@ FREQUENT_SHINGLES = 1 << 18
 #: Sets up to this size may be joined by subsets; beyond it the subsets always outnumber the list entries.
 LARGEST_SMALL_SET = 64
 #: Shingles counted together before their counts leave a task.
-BLOCK_SHINGLES = 1 << 22
+BLOCK_SHINGLES = 1 << 20
+#: Bytes of text whose shingle sets are held at once; a longer text is held alone.
+PART_BYTES = 1 << 22
+#: Bytes that are kept of a shingle where whole sets are compared.
+SHINGLE_BYTES = 6
 
 
 def _front(n: int, percent: int) -> int:
@@ -39,6 +44,14 @@ def _front(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches (id, text, ...) in parts of about PART_BYTES of text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+        cuts = [0, *(np.flatnonzero(np.diff(ends // PART_BYTES)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def _profile(width: int):
     """Per document its set's size and 128-bit identity; per block of documents the repeated shingles."""
     schema = pa.schema([("id", pa.int64()), ("n", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64()),
@@ -49,7 +62,7 @@ def _profile(width: int):
         return values[counts > 1], counts[counts > 1]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             ids, out, block, seen = batch.column(0).to_pylist(), [], [], set()
             texts = batch.column(1).to_pylist()
 
@@ -156,28 +169,33 @@ def _postings(width: int, percent: int, small: int, frequent):
         return found
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
+        for batch in _parts(batches):
+            out, equal = [], {}
             for doc, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist(), width), strict=True):
                 # Where an added shingle already breaks the limit, only equal sets are linked.
                 if doc is not None and 100 * len(s) >= percent * (len(s) + 1):
-                    out.append({"id": doc, "n": len(s)} | keys(s))
+                    # Of equal sets the smallest id stands for all.
+                    first = equal.setdefault((len(s), int(s.sum(dtype=np.uint64)), int(mix(s).sum(dtype=np.uint64))), len(out))
+                    if first < len(out):
+                        out[first]["id"] = min(doc, out[first]["id"])
+                    else:
+                        out.append({"id": doc, "n": len(s)} | keys(s))
             yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return rows, "id long, n long, keys array<long>, subsets array<long>, rooms array<long>"
 
 
 def _sets(width: int, wanted):
-    """The whole sets of documents that the filter of wanted ids lets through."""
+    """The whole sets of documents that the filter of wanted ids lets through, each shingle by its first bytes."""
     schema = pa.schema([("id", pa.int64()), ("shingles", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             slots = batch.column(2).to_numpy(zero_copy_only=False)
             hit = np.flatnonzero(wanted.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
             part = batch.take(pa.array(hit))
             sets = shingle_sets(part.column(1).to_pylist(), width)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], schema=schema)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes() for s in sets], pa.binary())], schema=schema)
 
     return rows, "id long, shingles binary"
 
@@ -207,11 +225,16 @@ def _linked(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     rows, schema = _sets(width, wanted)
     sets = texts.where("id is not null").select("id", "text", _slot("id").alias("slot")).mapInArrow(rows, schema)
 
+    def whole(part: pa.Scalar) -> np.ndarray:
+        found = np.zeros((len(part.as_buffer()) // SHINGLE_BYTES, 8), np.uint8)
+        found[:, :SHINGLE_BYTES] = np.frombuffer(part.as_buffer(), np.uint8).reshape(-1, SHINGLE_BYTES)
+        return found.view(np.uint64).ravel()
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
+                x, y = whole(x), whole(y)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -243,12 +266,13 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     small = _boundary(profile, percent)
     frequent = spark.sparkContext.broadcast(_frequent(profile))
     rows, schema = _postings(width, percent, small, frequent)
-    fronts = kept(texts.mapInArrow(rows, schema).join(classes.select(F.col("head").alias("id")).distinct(), "id", "left_semi"))
+    interim = Interim(spark, "similar")
+    fronts = interim.written(texts.mapInArrow(rows, schema).join(classes.select(F.col("head").alias("id")).distinct(), "id", "left_semi"))
     entries = (fronts.select("id", "n", F.posexplode("keys").alias("at", "key")).select("id", "n", "key", (F.col("n") - F.col("at")).alias("room"))
                .union(fronts.select("id", "n", F.explode(F.arrays_zip("subsets", "rooms")).alias("x")).select("id", "n", "x.subsets", "x.rooms")))
     # Most keys have one entry. Counting keys alone first keeps the entries of the others out of all that follows.
     met = entries.groupBy("key").count().where("count > 1").select("key")
-    lists = kept(entries.join(met, "key"))
+    lists = interim.written(entries.join(met, "key"))
     heads = lists.groupBy("key").agg(F.min(F.struct(-F.col("room"), "id", "n", "room")).alias("head"))
     lists = lists.join(heads, "key")
 
@@ -265,12 +289,13 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     grouped = (lists.select("key", "id", "n", "room").join(groups.withColumnRenamed("node", "id"), "id", "left")
                .withColumn("group", F.coalesce("component", "id")).drop("component"))
     mixed = (grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high").select("key"))
-    grouped = kept(grouped.join(mixed, "key", "left_semi"))
+    grouped = interim.written(grouped.join(mixed, "key", "left_semi"))
     other = grouped.select("key", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "room", "group")))
     rest = grouped.join(other, "key").where((F.col("id") < F.col("id2")) & (F.col("group") != F.col("group2"))
                                             & fits("n", "room", "n2", "room2"))
     rest = kept(rest.select(F.col("id").alias("a"), F.col("id2").alias("b")).distinct().join(starts, ["a", "b"], "left_anti"))
     groups = components(links.union(_linked(texts, rest, width, percent)))
+    interim.remove()
 
     found = classes.join(groups, F.col("head") == F.col("node"), "left") \
         .select("h1", "h2", F.coalesce("component", "head").alias("component_id"))

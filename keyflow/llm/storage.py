@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflow.session import scratch_dir
+from keyflow.session import run_dir, scratch_dir
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,22 @@ def kept(df: DataFrame) -> DataFrame:
     """
     scratch_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+class Interim:
+    """Tables that one computation writes compressed to the shared folder and removes again once it is done with them."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.folder, self.tables = spark, run_dir(spark, name), 0
+
+    def written(self, df: DataFrame) -> DataFrame:
+        """The rows, written once."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Remove the tables; nothing that still reads them may be run afterwards."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
