@@ -16,6 +16,8 @@ LEAST_PAGES = 5
 BROADCAST_LINES = 1 << 20
 #: Pages are near copies if the lines they share hold more than this share of either one's text.
 NEAR_SHARE = 0.5
+#: Lines on more than this share of a site's pages are its template, which does not make pages near copies.
+TEMPLATE_RATIO = 0.5
 #: Lines drawn from each page to find its near copies by.
 DRAWS = 8
 #: Low bits that hold a line's length where lines of two pages are compared; the others hold its hash.
@@ -60,6 +62,16 @@ def _near_copies(pages: DataFrame) -> DataFrame:
     return components(both.where(near).select(F.col("page").alias("a"), F.col("head").alias("b")))
 
 
+def _without_template(pages: DataFrame) -> DataFrame:
+    """The pages with only those ``marks`` whose lines are not on most pages of their site."""
+    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    counts = pages.select("site", F.explode("marks").alias("mark")).groupBy("site", "mark").agg(F.count("*").alias("on")).where("on > 1")
+    template = kept(counts.join(totals, "site").where(F.col("on") > TEMPLATE_RATIO * F.col("pages")).groupBy("site").agg(F.collect_list("mark").alias("template")))
+    held = template.agg(F.sum(F.size("template"))).first()[0] or 0
+    rest = F.when(F.col("template").isNull(), F.col("marks")).otherwise(F.array_except("marks", "template"))
+    return pages.join(F.broadcast(template) if held <= BROADCAST_LINES else template, "site", "left").select("site", "page", rest.alias("marks"))
+
+
 def boilerplate_lines(docs: DataFrame, host: Column, text_col: str = "text", ratio: float = BOILERPLATE_RATIO,
                       least_pages: int = LEAST_PAGES) -> DataFrame:
     """Per site (``host``), the hashes of its boilerplate lines (``common``).
@@ -73,7 +85,7 @@ def boilerplate_lines(docs: DataFrame, host: Column, text_col: str = "text", rat
     pages = kept(docs.where(F.col(text_col).isNotNull())
                  .select(host.alias("host"), site.alias("site"), F.xxhash64(site, text_col).alias("page"), marks.alias("marks"))
                  .groupBy("host", "site", "page").agg(F.first("marks").alias("marks")))
-    pages = pages.join(_near_copies(pages), F.col("page") == F.col("node"), "left").withColumn("page", F.coalesce("component", "page"))
+    pages = pages.join(_near_copies(_without_template(pages)), F.col("page") == F.col("node"), "left").withColumn("page", F.coalesce("component", "page"))
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     lines = pages.select("host", "page", F.explode("marks.line").alias("line")).distinct()
     counts = lines.groupBy("host", "line").agg(F.count("*").alias("on")).where(F.col("on") >= least_pages)
@@ -92,13 +104,14 @@ def drop_boilerplate(docs: DataFrame, host: Column, text_col: str = "text", rati
     """
     common = kept(boilerplate_lines(docs, host, text_col, ratio, least_pages))
     held = common.agg(F.sum(F.size("common"))).first()[0] or 0
-    common = common.select(F.struct("host", "common").alias("_site"))
-    joined = docs.withColumn("_host", host).join(F.broadcast(common) if held <= BROADCAST_LINES else common,
-                                                 F.col("_host").eqNullSafe(F.col("_site.host")), "left")
-    lines = _lines(text_col)
-    clean = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains(F.col("_site.common"), _hash(line)))
-    touched = F.col("_site").isNotNull() & F.col(text_col).isNotNull()
-    return (joined.withColumn("_clean", F.when(touched, clean))
-            .withColumn("dropped_lines", F.when(touched, F.size(lines) - F.size("_clean")).otherwise(0))
-            .withColumn(text_col, F.when(F.col("dropped_lines") > 0, F.array_join("_clean", "\n")).otherwise(F.col(text_col)))
-            .drop("_host", "_site", "_clean"))
+    common = common.select(F.struct("host", "common").alias("site"))
+    # The document is one column until the end, so that no name of its own can clash.
+    joined = docs.select(host.alias("host"), F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    joined = joined.join(F.broadcast(common) if held <= BROADCAST_LINES else common, F.col("host").eqNullSafe(F.col("site.host")), "left")
+    text = F.col("doc")[text_col]
+    lines = F.split(text, "\n", -1)
+    clean = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains(F.col("site.common"), _hash(line)))
+    cleaned = joined.withColumn("clean", F.when(F.col("site").isNotNull() & text.isNotNull(), clean))
+    dropped = F.when(F.col("clean").isNotNull(), F.size(lines) - F.size("clean")).otherwise(0)
+    changed = F.when(dropped > 0, F.array_join("clean", "\n")).otherwise(text)
+    return cleaned.select(*(changed.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "dropped_lines"), dropped.alias("dropped_lines"))
