@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.boilerplate import drop_boilerplate
@@ -11,7 +11,7 @@ from keyflow.llm.jaccard import jaccard_groups
 from keyflow.llm.jobs import held_out, rank_file
 from keyflow.llm.mixing import mix_sources
 from keyflow.llm.quality import quality_scores
-from keyflow.llm.storage import read_table
+from keyflow.llm.storage import kept, read_table
 from keyflow.session import run_dir
 
 
@@ -28,22 +28,35 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return clean.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text, as ids may be null or repeated."""
+    return F.xxhash64("doc_id", F.isnull("doc_id"), "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the smallest id.
 
-    Documents without words are in no group and stay, as do those without an id.
+    Documents without words are in no group and stay. A document without an id stays only if its group has no other.
+    Rows that are equal in id and text are one document.
     """
-    groups = jaccard_groups(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keys = docs.select(_row_key().alias("key"), "doc_id", "text")
+    groups = kept(jaccard_groups(keys.select("key", "text"), "key").where("n_shingles > 0")
+                  .groupBy("key").agg(F.first("component_id").alias("group"), F.count("*").alias("rows")))
+    ids = keys.select("key", "doc_id").distinct().join(groups, "key")
+    best = ids.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))["key"].alias("best"))
+    gone = kept(ids.join(best, "group").where("key != best").select("key"))
+    single = docs.join(gone, _row_key() == gone["key"], "left_anti")
+    repeated = groups.where("rows > 1").select("key").join(gone, "key", "left_anti")
+    once = single.join(repeated, _row_key() == repeated["key"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.join(repeated, _row_key() == repeated["key"], "left_anti").union(once)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as many times as the mix of sources takes it, to the nearest whole number."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    copies = taken.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    rows = docs.select(_row_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    taken = mix_sources(docs.select(_row_key().alias("key"), "text", "source"), "key").where("taken > 0")
+    copies = taken.groupBy("key").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies")).where("copies > 0")
+    return rows.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
