@@ -2,10 +2,10 @@
 
 Spans of the four base kinds (e-mail addresses, IP addresses, card and phone numbers) follow fixed formats.
 Generators with high recall propose further, overlapping candidates: addresses written around an ``@`` or
-``(at)``, and digit groups with any separators. Boosted trees score a candidate by its format and
-its context; they learn which candidates look like base spans, without seeing the checks that define these.
-A threshold for each generator, calibrated on the base spans, selects what to add:
-spans that look the same but fail an exact check, as mistyped numbers do.
+``(at)``, and digit groups with any separators. Boosted trees score a candidate by its format and its context.
+They learn from weak rules, which know the base spans and some ways around them: ``name (at) host``, a number
+without a country code after a word for telephones, or a mistyped one after a word for cards. A threshold for
+each generator, calibrated on all candidates, selects what to add.
 """
 
 from __future__ import annotations
@@ -35,12 +35,12 @@ GENERATORS = {
 CONTEXT_CHARS = 24
 CONTEXT = {"says_phone": "phone|tel|call|mobile|fax", "says_card": "card|visa|pay", "says_mail": "mail|contact|write",
            "says_code": "token|secret|key|hash|id|="}
-#: Candidates that the trees learn from; more are sampled down to this many.
+#: Candidates that the trees learn from, half of them personal data by the weak rules; more are sampled down.
 TRAINING_ROWS = 20_000
-#: Share of the base-like candidates that a threshold must let through; what else scores as high is added.
-RECALL = 0.95
+#: Of the candidates above a threshold, at least this share is personal data by the weak rules.
+PRECISION = 0.9
 TREES, DEPTH = 10, 3
-FEATURES = ("length", "digits", "spaces", "dots", "dashes", "parens", "letters", "plus", "at", "own_word", *CONTEXT)
+FEATURES = ("length", "digits", "spaces", "dots", "dashes", "parens", "letters", "own_word", *CONTEXT)
 
 
 def _plain(match: Column) -> Column:
@@ -62,6 +62,14 @@ def _count(match: Column, characters: str) -> Column:
     return F.length(match) - F.length(F.translate(match, characters, ""))
 
 
+def _weakly(generator: str, match: Column, before: Column) -> Column:
+    """Whether a candidate is personal data by a rule of thumb."""
+    if generator == "address":
+        return F.regexp_replace(match, r"\s?[(\[]at[)\]]\s?", "@").rlike(rf"{_LOCAL}@[A-Za-z0-9-]+\.[A-Za-z0-9-]+")
+    return ((before.rlike(rf"\b(?:{CONTEXT['says_phone']})") & digits(match).between(7, 15))
+            | (before.rlike(rf"\b(?:{CONTEXT['says_card']})") & digits(match).between(13, 19)))
+
+
 def candidates(text: Column, generator: str) -> Column:
     """A generator's candidates in a text, with the features that the trees use."""
     triggers = {"address": F.contains(text, F.lit("@")) | text.rlike(r"[(\[]at[)\]]"), "number": text.rlike("[0-9]")}
@@ -72,9 +80,9 @@ def candidates(text: Column, generator: str) -> Column:
         after = F.substring(text, span["end"] + 1, F.lit(1))
         features = {"length": F.length(match), "digits": digits(match), "spaces": _count(match, " "), "dots": _count(match, "."),
                     "dashes": _count(match, "-"), "parens": _count(match, "()[]"), "letters": F.length(F.regexp_replace(match, "[^A-Za-z]", "")),
-                    "plus": _count(match, "+"), "at": _count(match, "@"), "own_word": (~before.rlike(r"\w$") & ~after.rlike(r"\w")).cast("int"),
+                    "own_word": (~before.rlike(r"\w$") & ~after.rlike(r"\w")).cast("int"),
                     **{name: before.rlike(words).cast("int") for name, words in CONTEXT.items()}}
-        return F.struct(span["start"].alias("start"), span["end"].alias("end"), *(features[f].cast("double").alias(f) for f in FEATURES))
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), _weakly(generator, match, before).alias("weak"), *(features[f].cast("double").alias(f) for f in FEATURES))
 
     return F.transform(find_spans(text, GENERATORS[generator], triggers[generator]), described)
 
@@ -96,22 +104,23 @@ class Selector:
     """Boosted trees and a score threshold for each generator; without both classes it selects nothing."""
 
     def __init__(self, rows: DataFrame):
-        sample = kept(rows.orderBy(F.xxhash64(*FEATURES, "start"), "start").limit(TRAINING_ROWS))
         self.trees, self.weights, self.thresholds = [], [], {}
+        halves = [rows.where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES, "start"), "start").limit(TRAINING_ROWS // 2) for label in (0, 1)]
+        sample = kept(halves[0].union(halves[1]))
         if sample.agg(F.countDistinct("label")).first()[0] < 2:
             return
         model = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, seed=5, cacheNodeIds=False).fit(
             VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample).select("features", "label"))
         self.trees, self.weights = [tree._call_java("rootNode") for tree in model.trees], list(model.treeWeights)
-        scores = (sample.select("generator", F.round(self.score(F.struct(*FEATURES)), 2).alias("score"), "label")
+        # Rounded scores are few, whatever the number of candidates.
+        scores = (rows.select("generator", F.round(self.score(F.struct(*FEATURES)), 2).alias("score"), "label")
                   .groupBy("generator", "score").agg(F.count("*").alias("rows"), F.sum("label").alias("hits")).collect())
         for generator in GENERATORS:
-            own = sorted((r for r in scores if r.generator == generator), key=lambda r: -r.score)
-            left = RECALL * sum(r.hits for r in own)
-            for _, score, _, hits in own:
-                if left > 0:
-                    self.thresholds[generator] = score - 0.005
-                left -= hits
+            above = hits = 0
+            for row in sorted((r for r in scores if r.generator == generator), key=lambda r: -r.score):
+                above, hits = above + row.rows, hits + row.hits
+                if hits >= PRECISION * above:
+                    self.thresholds[generator] = row.score - 0.005
 
     def score(self, features: Column) -> Column:
         total = F.lit(0.0)
@@ -130,7 +139,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The personal data in every whole text.
 
     Returns ``id_col``, counts and a digest of the base spans (``n_email``, ``n_ip``, ``n_card``, ``n_phone``,
-    ``base_sha256``), and ``spans``, base and added ones as ``kind:start:end``; added spans are named after their
+    ``base_sha256``), ``n_spans`` and ``spans``, base and added ones as ``kind:start:end``; added spans are named after their
     generator. One row per input row, whatever its id. Null and empty texts hold none. An empty table gives an
     empty result, and a table whose candidates are all alike gets no added spans.
     """
@@ -141,10 +150,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     proposed = None
     for generator in GENERATORS:
         part = (found.select(base.alias("base"), F.explode(generator).alias("span"))
-                .select(F.lit(generator).alias("generator"), "span.*", _overlaps(F.col("span"), F.col("base")).cast("int").alias("label")))
+                .select(F.lit(generator).alias("generator"), "span.*", (F.col("span.weak") | _overlaps(F.col("span"), F.col("base"))).cast("int").alias("label")))
         proposed = part if proposed is None else proposed.union(part)
     selector = Selector(proposed)
     kinds = {kind: F.col(kind) for kind in BASE_KINDS}
     added = {generator: selector.select(F.col(generator), generator, base) for generator in GENERATORS}
     return found.select(F.col("id").alias(id_col), *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
-                        F.sha2(written(labelled(kinds)), 256).alias("base_sha256"), written(labelled(kinds | added)).alias("spans"))
+                        F.sha2(written(labelled(kinds)), 256).alias("base_sha256"), written(labelled(kinds | added)).alias("spans"),
+                        F.size(F.concat(*(F.transform(own, lambda s: s["start"]) for own in (kinds | added).values()))).cast("long").alias("n_spans"))

@@ -1,9 +1,9 @@
 """Finding credentials with rules whose regular expressions are answered from a trigram index first.
 
 Each rule's expression gives a Boolean query over trigrams that every match must contain. The index holds, for
-each document, which of the trigrams that the rules ask for occur in it. It is split by document like the
-table itself, so queries intersect postings without moving texts. Only documents that answer a rule's query
-are scanned with its expression; a rule without mandatory trigrams scans every document.
+each block of documents, the documents in which a trigram occurs. Queries intersect and unite these postings.
+Only documents that answer a rule's query are scanned with its expression, and only their texts are moved;
+a rule without mandatory trigrams scans every document where it lies.
 """
 
 from __future__ import annotations
@@ -16,10 +16,14 @@ from re import _parser as regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.spans import find_spans, labelled, written
+from keyflow.llm.membership import among
+from keyflow.llm.spans import SPAN, find_spans, labelled, written
+from keyflow.llm.storage import kept
 
 #: Alternatives of a literal stretch that are followed together.
 MOST_STRINGS = 16
+#: Documents whose postings are kept together, on average.
+BLOCK_DOCUMENTS = 1_000
 
 
 @dataclass(frozen=True)
@@ -103,20 +107,30 @@ def _trigrams(string: str) -> list[str]:
     return sorted({string[min(i, len(string) - 3):][:3] for i in range(0, len(string), 3)})
 
 
-def index_trigrams(text: Column, queries: list[list[Clause]]) -> Column:
-    """The index entry of a lower-cased text: those trigrams it holds that the queries ask for."""
+def trigram_index(texts: DataFrame, queries: list[list[Clause]]) -> DataFrame:
+    """The inverted index of texts (``key``, ``text``): one row per block of documents, with ``postings`` from trigram to keys.
+
+    It holds those trigrams that the queries ask for. Case is ignored.
+    """
     asked = sorted({g for query in queries for clause in query for s in clause for g in _trigrams(s)})
-    return F.array_compact(F.array(*(F.when(F.contains(text, F.lit(gram)), F.lit(gram)) for gram in asked)))
+    lower = texts.select("key", F.lower("text").alias("text"))
+    held = F.array_compact(F.array(*(F.when(F.contains("text", F.lit(gram)), F.lit(gram)) for gram in asked)))
+    entries = kept(lower.select("key", held.alias("grams")).where(F.size("grams") > 0))
+    blocks = entries.count() // BLOCK_DOCUMENTS + 1
+    lists = (entries.select("key", F.pmod("key", F.lit(blocks)).alias("block"), F.explode("grams").alias("gram"))
+             .groupBy("block", "gram").agg(F.collect_set("key").alias("keys")))
+    return lists.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("gram", "keys"))).alias("postings"))
+
 
+def answers(postings: Column, query: list[Clause]) -> Column:
+    """The keys of a block's documents that satisfy a query with at least one clause."""
+    def posting(gram: str) -> Column:
+        return F.coalesce(F.try_element_at(postings, F.lit(gram)), F.array().cast("array<bigint>"))
 
-def answers(entry: Column, query: list[Clause]) -> Column:
-    """Whether an index entry satisfies a query; always, if the query is empty."""
     def every(string: str) -> Column:
-        grams = _trigrams(string)
-        return F.size(F.array_intersect(entry, F.array(*map(F.lit, grams)))) == len(grams)
+        return reduce(F.array_intersect, map(posting, _trigrams(string)))
 
-    clauses = [reduce(Column.__or__, map(every, sorted(clause))) for clause in query]
-    return reduce(Column.__and__, clauses, F.lit(True))
+    return reduce(F.array_intersect, [reduce(F.array_union, map(every, sorted(clause))) for clause in query])
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,11 +142,21 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     rules = (*BASE_RULES, *MORE_RULES)
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("lower", F.lower("text")).withColumn("entry", index_trigrams(F.col("lower"), list(queries.values())))
-    found = texts.select("id", *(find_spans(F.col("text"), rule.pattern, answers(F.col("entry"), queries[rule.kind]), rule.keep).alias(rule.kind)
-                                 for rule in rules))
-    base = [rule.kind for rule in BASE_RULES]
-    return found.select(F.col("id").alias(id_col), *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in base),
-                        F.sha2(written(labelled({k: F.col(k) for k in base})), 256).alias("base_sha256"),
-                        written(labelled({rule.kind: F.col(rule.kind) for rule in rules})).alias("spans"))
+    indexed = [rule for rule in rules if queries[rule.kind]]
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(F.xxhash64(id_col, F.isnull(id_col), text).alias("key"), F.col(id_col).alias("id"), text.alias("text"))
+
+    def answered(rule: Rule) -> Column:
+        return F.transform(answers(F.col("postings"), queries[rule.kind]), lambda key: F.struct(key.alias("key"), F.lit(rule.kind).alias("kind")))
+
+    index = trigram_index(texts, [queries[rule.kind] for rule in indexed])
+    candidates = kept(index.select(F.explode(F.concat(*map(answered, indexed))).alias("x")).groupBy("x.key").agg(F.collect_set("x.kind").alias("kinds")))
+    verified = among(texts.select("key", "text"), candidates).select(
+        "key", *(find_spans(F.col("text"), rule.pattern, F.array_contains("kinds", rule.kind), rule.keep).alias(rule.kind) for rule in indexed))
+    scanned = texts.select("key", "id", *(find_spans(F.col("text"), rule.pattern, None, rule.keep).alias(rule.kind)
+                                          for rule in rules if not queries[rule.kind]))
+    found = scanned.join(verified.dropDuplicates(["key"]), "key", "left")
+    spans = {rule.kind: F.coalesce(rule.kind, F.array().cast(f"array<{SPAN}>")) for rule in rules}
+    base = {rule.kind: spans[rule.kind] for rule in BASE_RULES}
+    return found.select(F.col("id").alias(id_col), *(F.size(own).cast("long").alias(f"n_{kind}") for kind, own in base.items()),
+                        F.sha2(written(labelled(base)), 256).alias("base_sha256"), written(labelled(spans)).alias("spans"))
