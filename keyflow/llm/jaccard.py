@@ -50,6 +50,8 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
         cuts = [0, *(np.flatnonzero(np.diff(ends // PART_BYTES)) + 1).tolist(), batch.num_rows]
         yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+    # Workers outlive their tasks; what one has freed goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def _profile(width: int):

@@ -11,7 +11,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+#: Bytes of text hashed at once; the arrays for them take about 60 times as much.
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
