@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.shifts import is_active
 from keyflow.operators.asof import counts_before
-from keyflow.operators.running import BUCKET_SECONDS
+from keyflow.operators.running import BUCKET_SECONDS, merged
 from keyflow.operators.decode import accepted, decode_shifts_flagged, decode_tasks_flagged
 from keyflow.schemas import SHIFT_EVENT, TASK
 from keyflow.sources.logs import read_log, records, table_path
@@ -335,7 +335,7 @@ def interval_pairs(tasks: DataFrame, active_shifts: DataFrame, within_seconds: i
         F.explode(F.sequence(own - splits, own + splits)).alias("bucket"))
     t = tasks.select("driver", F.col("ts").alias("task_ts"), F.col("partition").alias("task_partition"),
                      F.col("offset").alias("task_offset"), own.alias("bucket"))
-    pairs = s.join(t, on=["driver", "bucket"], how="inner").where(
+    pairs = s.join(merged(t), on=["driver", "bucket"], how="inner").where(
         F.col("task_ts").between(F.col("shift_ts") - span, F.col("shift_ts") + span))
     return pairs.select(F.col("driver").alias("key"), "shift_partition", "shift_offset",
                         "task_partition", "task_offset", "shift_ts", "task_ts")

@@ -2,11 +2,11 @@
 
 import pytest
 
-from keyflow.plans import drivers, logs, results, tables, text
+from keyflow.plans import custom, drivers, logs, results, tables, text
 
 BATCH_JOBS = [text.word_count, text.windowed_word_count, text.table_changelog, text.late_records,
               drivers.active_drivers, drivers.stream_table_asof_join, drivers.shift_task_pair_counts,
-              drivers.stream_interval_join, drivers.on_shift_roster, drivers.custom_keyed_fold,
+              drivers.stream_interval_join, drivers.on_shift_roster, custom.custom_keyed_fold,
               drivers.distinct_tasks_per_driver, tables.table_aggregate_retract, tables.table_regroup_deltas,
               results.changelog_compaction, logs.partition_stats, logs.offset_replay, logs.consumer_lag]
 
@@ -22,6 +22,12 @@ def test_no_python_and_no_cross_product(spark, tiny, job):
         assert bad not in plan, bad
 
 
+@pytest.mark.parametrize("job", [drivers.stream_interval_join], ids=lambda j: j.__name__)
+def test_sides_that_grow_with_the_log_are_not_broadcast(spark, tiny, job):
+    plan = plan_text(job(spark, tiny))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_scan_is_pruned_and_filter_pushed(spark, tiny):
     plan = plan_text(drivers.active_drivers_as_of(spark, tiny))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
