@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.running import BUCKET_SECONDS, running_sums, time_bucket
+from keyflow.operators.running import BUCKET_SECONDS, merged, running_sums, time_bucket
 
 
 def counts_before(events: DataFrame, probes: DataFrame, key: str, weights: list[str],
@@ -73,13 +73,13 @@ def asof_lookup(stream: DataFrame, changes: DataFrame, key: str, bucket_seconds:
     lasts = (both.where(F.col("_change").isNotNull())
                  .groupBy(key, "_b").agg(F.max_by("_change", F.struct("ts", "partition", "offset")).alias("_last")))
     all_buckets = both.select(key, "_b").distinct()
-    carry_all = (all_buckets.join(lasts.select(key, "_b", "_last"), [key, "_b"], "left")
+    carry_all = (all_buckets.join(merged(lasts.select(key, "_b", "_last")), [key, "_b"], "left")
                  .select(key, "_b", F.last("_last", ignorenulls=True).over(
                      Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
                      .alias("_carry")))
     w = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = both.withColumn("_seen", F.last("_change", ignorenulls=True).over(w))
-    out = (within.where(F.col("side") == 1).join(carry_all, [key, "_b"], "left")
+    out = (within.where(F.col("side") == 1).join(merged(carry_all), [key, "_b"], "left")
                  .withColumn("_current", F.coalesce(F.col("_seen"), F.col("_carry"))))
     out = out.where(F.col("_current").isNotNull() & F.col("_current.v").isNotNull())
     return out.select(key, "ts", "partition", "offset",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.asof import counts_before
-from keyflow.operators.running import BUCKET_SECONDS, previous_row, time_bucket
+from keyflow.operators.running import BUCKET_SECONDS, merged, previous_row, time_bucket
 from keyflow.session import computed_once
 
 
@@ -45,7 +45,7 @@ def with_previous(table_log: DataFrame, payload: list[str], offsets_per_bucket:
     log = computed_once(table_log)
     several = (log.groupBy("key").agg((F.min("partition") != F.max("partition")).alias("_several"))
                   .where("_several"))
-    log = log.join(several, "key", "left")
+    log = log.join(merged(several), "key", "left")
     # Keys of one partition have one moment, which leaves their order to the offset.
     moment = F.when(F.col("_several"), F.unix_micros("timestamp")).otherwise(F.lit(0))
     bucket = F.when(F.col("_several"), time_bucket(F.col("timestamp"), bucket_seconds)).otherwise(F.floor(F.col("offset") / offsets_per_bucket))
