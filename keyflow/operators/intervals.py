@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.running import BUCKET_SECONDS, running_sums, time_bucket
+from keyflow.operators.running import BUCKET_SECONDS, merged, running_sums, time_bucket
 
 #: Each level of segments is so many times as wide as the one below, and the widest bounds what a hot key brings together.
 FAN_OUT, LEVELS = 4, 4
@@ -64,7 +64,7 @@ def covering(instants: DataFrame, intervals: DataFrame, key: str, ts: str = "ts"
     levels = F.array(*(F.struct(F.lit(level).alias("_level"), F.floor(bucket / FAN_OUT ** level).alias("_segment")) for level in range(LEVELS)))
     probes = instants.select("*", F.inline(levels))
     covered = (F.col(start).isNull() | (F.col(start) < F.col(ts))) & (F.col(end).isNull() | (F.col(end) > F.col(ts)))
-    return probes.join(stored, [key, "_level", "_segment"]).where(covered).drop("_level", "_segment")
+    return probes.join(merged(stored), [key, "_level", "_segment"]).where(covered).drop("_level", "_segment")
 
 
 def depth_changes(intervals: DataFrame, key: str, start: str = "start", end: str = "end") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.intervals import coverage_depth, covering, covers_any
-from keyflow.operators.running import running_sums
+from keyflow.operators.running import merged, running_sums
 from keyflow.plans.drivers import decoded_shifts, decoded_tasks, latest_shift_states, shift_latest_state, task_events
 from keyflow.session import computed_once
 
@@ -23,7 +23,7 @@ def report_shifts(tasks: DataFrame, shifts: DataFrame) -> DataFrame:
     # Updates are added up by task first, which spreads a shift with very many.
     counts = (during.groupBy("shift_id", "task_id").agg(F.count("*").alias("updates"))
               .groupBy("shift_id").agg(F.count("task_id").alias("tasks"), F.sum("updates").alias("updates")))
-    return shifts.join(counts, "shift_id", "left").select(
+    return shifts.join(merged(counts), "shift_id", "left").select(
         "shift_id", "user_id", "start_shift", "end_shift", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tasks", "updates")))
 
 

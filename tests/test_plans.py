@@ -2,7 +2,7 @@
 
 import pytest
 
-from keyflow.plans import custom, drivers, logs, reports, results, tables, text
+from keyflow.plans import custom, drivers, logs, reports, results, shifts, tables, text
 
 BATCH_JOBS = [text.word_count, text.windowed_word_count, text.table_changelog, text.late_records,
               drivers.active_drivers, drivers.stream_table_asof_join, drivers.shift_task_pair_counts,
@@ -22,7 +22,7 @@ def test_no_python_and_no_cross_product(spark, tiny, job):
         assert bad not in plan, bad
 
 
-@pytest.mark.parametrize("job", [drivers.stream_interval_join, reports.task_history], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [drivers.stream_interval_join, reports.task_history, shifts.shift_task_report], ids=lambda j: j.__name__)
 def test_sides_that_grow_with_the_log_are_not_broadcast(spark, tiny, job):
     plan = plan_text(job(spark, tiny))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
