@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators.words import occurrences, window_counts
@@ -39,7 +40,7 @@ def run_in_waves(spark, tables, names, run):
 
 def test_word_count_stream_equals_batch(spark, tiny):
     def run(base, lines):
-        jobs.word_count_stream(spark, lines, os.path.join(base, "table"), os.path.join(base, "cp"))
+        jobs.word_count_stream(spark, lines, os.path.join(base, "table"), os.path.join(base, "cp"), max_files_per_trigger=1)
     base = run_in_waves(spark, tiny, ["line_log"], run)
     got = snapshot(spark, os.path.join(base, "table")).select(F.col("key").alias("word"), F.col("value").alias("count"))
     assert_same_rows(got, text.word_count(spark, tiny).toPandas())
@@ -47,8 +48,8 @@ def test_word_count_stream_equals_batch(spark, tiny):
 
 def test_roster_and_distinct_streams_equal_batch(spark, tiny):
     def run(base, tasks, shifts):
-        jobs.on_shift_roster_stream(spark, shifts, os.path.join(base, "roster"), os.path.join(base, "cp1"))
-        jobs.distinct_tasks_per_driver_stream(spark, tasks, os.path.join(base, "distinct"), os.path.join(base, "cp2"))
+        jobs.on_shift_roster_stream(spark, shifts, os.path.join(base, "roster"), os.path.join(base, "cp1"), max_files_per_trigger=1)
+        jobs.distinct_tasks_per_driver_stream(spark, tasks, os.path.join(base, "distinct"), os.path.join(base, "cp2"), max_files_per_trigger=1)
     base = run_in_waves(spark, tiny, ["task_log", "shift_log"], run)
     assert_same_rows(snapshot(spark, os.path.join(base, "roster")), drivers.on_shift_roster(spark, tiny).toPandas())
     assert_same_rows(snapshot(spark, os.path.join(base, "distinct")),
@@ -57,7 +58,7 @@ def test_roster_and_distinct_streams_equal_batch(spark, tiny):
 
 def test_pair_counts_stream_equals_batch(spark, tiny):
     def run(base, tasks, shifts):
-        jobs.interval_pairs_stream(spark, tasks, shifts, os.path.join(base, "pairs"), os.path.join(base, "cp"))
+        jobs.interval_pairs_stream(spark, tasks, shifts, os.path.join(base, "pairs"), os.path.join(base, "cp"), max_files_per_trigger=1)
     base = run_in_waves(spark, tiny, ["task_log", "shift_log"], run)
     assert_same_rows(jobs.count_pairs(spark, os.path.join(base, "pairs")),
                      drivers.shift_task_pair_counts(spark, tiny).toPandas())
@@ -68,7 +69,7 @@ def test_materialized_table_equals_batch_and_replay_is_idempotent(spark, tiny):
 
     def run(base, res):
         jobs.materialize_table_stream(spark, res, topic, os.path.join(base, "table"), os.path.join(base, "rej"),
-                                      os.path.join(base, "cp"))
+                                      os.path.join(base, "cp"), max_files_per_trigger=1)
     base = run_in_waves(spark, tiny, ["result_log"], run)
     table = os.path.join(base, "table")
     expected = results.table_snapshot(spark, tiny).toPandas()
@@ -83,7 +84,7 @@ def test_materialized_table_equals_batch_and_replay_is_idempotent(spark, tiny):
 def test_active_drivers_stream_equals_batch(spark, tiny, odd):
     for folder in (tiny, odd):
         def run(base, tasks, shifts):
-            jobs.active_drivers_stream(spark, tasks, shifts, os.path.join(base, "work"), os.path.join(base, "table"))
+            jobs.active_drivers_stream(spark, tasks, shifts, os.path.join(base, "work"), os.path.join(base, "table"), max_files_per_trigger=1)
         base = run_in_waves(spark, folder, ["task_log", "shift_log"], run)
         assert_same_rows(snapshot(spark, os.path.join(base, "table")),
                          drivers.active_drivers(spark, folder).toPandas())
@@ -96,7 +97,7 @@ def test_change_feed_published_and_followed(spark, tiny):
     land_log(read_log(spark, table_path(tiny, "result_log")), res, files=3)
     feed = os.path.join(base, "feed")
     for _ in range(2):
-        jobs.change_feed_stream(spark, res, topic, feed, os.path.join(base, "cp"))
+        jobs.change_feed_stream(spark, res, topic, feed, os.path.join(base, "cp"), max_files_per_trigger=1)
     follower = jobs.follow_feed(spark, feed).drop("batch_id")
     out = os.path.join(base, "followed")
     from keyflow.streaming.runner import run_available
@@ -111,7 +112,7 @@ def test_queue_ingest_stream_equals_batch(spark, tiny):
     spark.read.parquet(table_path(tiny, "queue_messages")).repartition(3).write.parquet(landed)
     log = os.path.join(base, "log")
     for _ in range(2):
-        jobs.queue_ingest_stream(spark, landed, ["dispatch.tasks"], "tasks", log, os.path.join(base, "cp"))
+        jobs.queue_ingest_stream(spark, landed, ["dispatch.tasks"], "tasks", log, os.path.join(base, "cp"), max_files_per_trigger=1)
     got = spark.read.option("basePath", log).parquet(f"{log}/topic=tasks/batch_id=*").drop("batch_id")
     want = queues.queue_ingest(spark, tiny)
     assert got.count() == want.count()
@@ -123,7 +124,7 @@ def test_queue_ingest_stream_equals_batch(spark, tiny):
 def test_word_count_stream_with_copy_horizon(spark, tiny):
     def run(base, lines):
         jobs.word_count_stream(spark, lines, os.path.join(base, "table"), os.path.join(base, "cp"),
-                               copy_horizon="60 days")
+                               copy_horizon="60 days", max_files_per_trigger=1)
     base = run_in_waves(spark, tiny, ["line_log"], run)
     got = snapshot(spark, os.path.join(base, "table")).select(F.col("key").alias("word"), F.col("value").alias("count"))
     assert_same_rows(got, text.word_count(spark, tiny).toPandas())
@@ -135,7 +136,7 @@ def test_streamed_drivers_tell_very_large_task_ids_apart(spark):
     shift = {"user_id": "A", "start_shift": "2026-03-02T00:00:00Z", "end_shift": None}
     folder = write_tables(spark, {"task_log": log_df(spark, tasks), "shift_log": log_df(spark, [rec("shifts", 0, 0, t(9), None, {"shift": shift})])})
     base = tempfile.mkdtemp(prefix="keyflow-stream-")
-    jobs.active_drivers_stream(spark, table_path(folder, "task_log"), table_path(folder, "shift_log"), f"{base}/work", f"{base}/table")
+    jobs.active_drivers_stream(spark, table_path(folder, "task_log"), table_path(folder, "shift_log"), f"{base}/work", f"{base}/table", max_files_per_trigger=1)
     assert [(r.key, r.value) for r in snapshot(spark, f"{base}/table").collect()] == [("A", 4)]
 
 
@@ -164,8 +165,8 @@ def test_windowed_counts_of_a_log_stored_partition_by_partition(spark):
 
 def test_streams_of_touched_drivers_equal_batch(spark, odd):
     def run(base, tasks, shifts):
-        jobs.assigned_tasks_stream(spark, tasks, os.path.join(base, "assigned"), os.path.join(base, "cp"))
-        jobs.task_counts_stream(spark, tasks, shifts, os.path.join(base, "work"), os.path.join(base, "counts"))
+        jobs.assigned_tasks_stream(spark, tasks, os.path.join(base, "assigned"), os.path.join(base, "cp"), max_files_per_trigger=1)
+        jobs.task_counts_stream(spark, tasks, shifts, os.path.join(base, "work"), os.path.join(base, "counts"), max_files_per_trigger=1)
     base = run_in_waves(spark, odd, ["task_log", "shift_log"], run)
     assert_same_rows(snapshot(spark, os.path.join(base, "assigned")), tables.table_aggregate_retract(spark, odd).toPandas())
     assert_same_rows(jobs.latest_task_counts(spark, os.path.join(base, "counts")), drivers.stream_table_asof_join(spark, odd).toPandas())
@@ -180,7 +181,7 @@ def test_late_records_and_counts_make_up_the_whole(spark, odd):
         cut = whole.selectExpr("*", "percent_rank() over (partition by partition order by offset) as place")
         part = cut.where((F.col("place") >= low) & ((F.col("place") < high) | F.lit(high == 1))).drop("place")
         part.coalesce(1).write.mode("append").parquet(lines)
-        jobs.late_records_stream(spark, lines, base, os.path.join(base, "cp"), delay_seconds=3600)
+        jobs.late_records_stream(spark, lines, base, os.path.join(base, "cp"), delay_seconds=3600, max_files_per_trigger=1)
     late = spark.read.parquet(os.path.join(base, "late"))
     assert late.count() > 3
     assert_same_rows(late.select("partition", "offset", "ts", "watermark"), text.late_records(spark, odd, delay_seconds=3600).toPandas())
@@ -198,3 +199,24 @@ def test_tables_are_read_from_their_last_compaction(spark, monkeypatch):
     assert keyed_table.published_batches(spark, os.path.join(table, keyed_table.TOGETHER)) == [1, 3]
     assert {r.key: r.value for r in snapshot(spark, table).collect()} == {"b": 5, "c": 3}
     assert {r.batch_id for r in keyed_table.read_changes(spark, table).collect()} == set(range(5))
+
+
+@pytest.mark.parametrize("name", ["distinct_tasks"])
+def test_a_backlog_of_files_is_one_batch(spark, tiny, name):
+    base = tempfile.mkdtemp(prefix="keyflow-backlog-")
+    tasks, shifts, lines = (land_log(read_log(spark, table_path(tiny, log)), os.path.join(base, log), files=3) for log in ("task_log", "shift_log", "line_log"))
+    out, checkpoint = os.path.join(base, "out"), os.path.join(base, "cp")
+    if name == "word_count":
+        jobs.word_count_stream(spark, lines, out, checkpoint)
+    elif name == "distinct_tasks":
+        jobs.distinct_tasks_per_driver_stream(spark, tasks, out, checkpoint)
+    elif name == "assigned_tasks":
+        jobs.assigned_tasks_stream(spark, tasks, out, checkpoint)
+    elif name == "pairs":
+        jobs.interval_pairs_stream(spark, tasks, shifts, out, checkpoint)
+    elif name == "roster":
+        jobs.on_shift_roster_stream(spark, shifts, out, checkpoint)
+    else:
+        jobs.late_records_stream(spark, lines, base, checkpoint)
+        out = os.path.join(base, "counts")
+    assert keyed_table.published_batches(spark, out) == [0]
