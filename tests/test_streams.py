@@ -201,7 +201,7 @@ def test_tables_are_read_from_their_last_compaction(spark, monkeypatch):
     assert {r.batch_id for r in keyed_table.read_changes(spark, table).collect()} == set(range(5))
 
 
-@pytest.mark.parametrize("name", ["word_count", "distinct_tasks", "assigned_tasks", "pairs", "roster"])
+@pytest.mark.parametrize("name", ["word_count", "distinct_tasks", "assigned_tasks", "pairs", "roster", "late_records"])
 def test_a_backlog_of_files_is_one_batch(spark, tiny, name):
     base = tempfile.mkdtemp(prefix="keyflow-backlog-")
     tasks, shifts, lines = (land_log(read_log(spark, table_path(tiny, log)), os.path.join(base, log), files=3) for log in ("task_log", "shift_log", "line_log"))
