@@ -220,3 +220,10 @@ def test_a_backlog_of_files_is_one_batch(spark, tiny, name):
         jobs.late_records_stream(spark, lines, base, checkpoint)
         out = os.path.join(base, "counts")
     assert keyed_table.published_batches(spark, out) == [0]
+
+
+@pytest.mark.parametrize("stream", [jobs.word_count_stream], ids=lambda s: s.__name__)
+def test_word_streams_keep_no_state_store(spark, tiny, stream):
+    base = tempfile.mkdtemp(prefix="keyflow-state-")
+    stream(spark, land_log(read_log(spark, table_path(tiny, "line_log")), os.path.join(base, "lines")), os.path.join(base, "table"), os.path.join(base, "cp"))
+    assert not [folder for folder, _, _ in os.walk(base) if os.path.basename(folder) == "state"]
