@@ -222,7 +222,7 @@ def test_a_backlog_of_files_is_one_batch(spark, tiny, name):
     assert keyed_table.published_batches(spark, out) == [0]
 
 
-@pytest.mark.parametrize("stream", [jobs.word_count_stream], ids=lambda s: s.__name__)
+@pytest.mark.parametrize("stream", [jobs.word_count_stream, jobs.windowed_word_count_stream], ids=lambda s: s.__name__)
 def test_word_streams_keep_no_state_store(spark, tiny, stream):
     base = tempfile.mkdtemp(prefix="keyflow-state-")
     stream(spark, land_log(read_log(spark, table_path(tiny, "line_log")), os.path.join(base, "lines")), os.path.join(base, "table"), os.path.join(base, "cp"))
