@@ -98,10 +98,11 @@ def first_task_times(tasks: DataFrame) -> DataFrame:
 
     ``n`` is 1 for a real task id (it counts towards the distinct tasks) and 0
     for the null task id; ``any`` is 1 for both, marking that the driver had a
-    task event by then.  Grouping by (driver, task_id) spreads a hot driver.
+    task event by then.  Grouping by (driver, task_id) spreads a hot driver.  The id stands as
+    ``offset``, so that tasks first seen at one moment are not taken for copies.
     """
     return (tasks.groupBy("driver", "task_id").agg(F.min("ts").alias("ts"))
-                 .select("driver", "ts", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+                 .select("driver", "ts", F.lit(0).alias("partition"), F.coalesce("task_id", F.lit(0)).alias("offset"),
                          F.when(F.col("task_id").isNotNull(), 1).otherwise(0).alias("n"),
                          F.lit(1).alias("any")))
 

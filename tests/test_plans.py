@@ -1,8 +1,11 @@
 """Plan checks: batch jobs stay on native operators and never form a cross product."""
 
+import re
+
 import pytest
 
-from keyflow.plans import custom, drivers, logs, reports, results, shifts, tables, text
+from keyflow.operators import running
+from keyflow.plans import custom, drivers, logs, reports, results, shifts, steps, tables, text
 
 BATCH_JOBS = [text.word_count, text.windowed_word_count, text.table_changelog, text.late_records,
               drivers.active_drivers, drivers.stream_table_asof_join, drivers.shift_task_pair_counts,
@@ -43,3 +46,10 @@ def test_flagship_starts_no_job_while_it_is_built(spark, tiny):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("flagship")
     spark.sparkContext.setJobGroup("", "")
     assert not jobs and "task_id" in plan_text(frame)
+
+
+@pytest.mark.parametrize("job", [drivers.stream_table_asof_join], ids=lambda j: j.__name__)
+def test_a_longer_log_is_sorted_by_more_tasks(spark, tiny, monkeypatch, job):
+    monkeypatch.setattr(running, "PARTITION_ROWS", 20)
+    partitions = [int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_text(job(spark, tiny)))]
+    assert partitions and min(partitions) > spark.sparkContext.defaultParallelism

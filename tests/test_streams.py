@@ -227,3 +227,10 @@ def test_word_streams_keep_no_state_store(spark, tiny, stream):
     base = tempfile.mkdtemp(prefix="keyflow-state-")
     stream(spark, land_log(read_log(spark, table_path(tiny, "line_log")), os.path.join(base, "lines")), os.path.join(base, "table"), os.path.join(base, "cp"))
     assert not [folder for folder, _, _ in os.walk(base) if os.path.basename(folder) == "state"]
+
+
+def test_tasks_first_seen_at_one_moment_count_apart(spark):
+    tasks = [rec("tasks", 0, i, t(1), None, {"task_id": i, "user_id": "A"}) for i in (1, 2)]
+    shift = {"user_id": "A", "start_shift": "2026-03-02T00:00:00Z", "end_shift": None}
+    folder = write_tables(spark, {"task_log": log_df(spark, tasks), "shift_log": log_df(spark, [rec("shifts", 0, 0, t(9), None, {"shift": shift})])})
+    assert [r.tasks for r in drivers.stream_table_asof_join(spark, folder).collect()] == [2]
