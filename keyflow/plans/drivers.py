@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.shifts import is_active
 from keyflow.operators.asof import counts_before
-from keyflow.operators.running import BUCKET_SECONDS, merged
+from keyflow.operators.running import BUCKET_SECONDS, dealt, merged
 from keyflow.operators.decode import accepted, decode_shifts_flagged, decode_tasks_flagged
 from keyflow.schemas import SHIFT_EVENT, TASK
+from keyflow.session import computed_once
 from keyflow.sources.logs import read_log, records, table_path
 
 TASKS, SHIFTS = "task_log", "shift_log"
@@ -281,6 +282,7 @@ def pair_counts_from(tasks: DataFrame, active_shifts: DataFrame, within_seconds:
     width = window_us // splits
     span = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(within_seconds))
     bucket = F.floor(F.unix_micros("ts") / width)
+    tasks, active_shifts = (computed_once(events.select("driver", "ts", "partition", "offset")) for events in (tasks, active_shifts))
     ev = tasks.select("driver", "ts", F.lit(1).alias("side"), "partition", "offset",
                       bucket.alias("_b"), F.lit("task").alias("kind"))
     step, first, last = F.col("step"), F.col("step") == -splits, F.col("step") == splits
@@ -290,7 +292,7 @@ def pair_counts_from(tasks: DataFrame, active_shifts: DataFrame, within_seconds:
                       F.when(last, 2).otherwise(0).alias("side"), "partition", "offset", (F.col("_sb") + step).alias("_b"),
                       F.when(first, "lo").when(last, "hi").otherwise("mid").alias("kind")))
     # Rows that are equal but for the bucket are one event's probes; equal rows are copies.
-    rows = ev.unionByName(probes).repartition("driver", "_b").distinct()
+    rows = dealt(ev.unionByName(probes), ["driver", "_b"], tasks.count() + (2 * splits + 1) * active_shifts.count()).distinct()
     is_task = (F.col("kind") == "task").cast("long")
     part = Window.partitionBy("driver", "_b")
     upto = F.sum(is_task).over(part.orderBy("ts", "side", "partition", "offset")
