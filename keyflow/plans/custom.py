@@ -23,6 +23,8 @@ from keyflow.operators.tables import fold_zero_deletes
 from keyflow.operators.udf import filter_records, flat_map_lines, join_combine, map_key
 from keyflow.plans.drivers import decoded_shifts, decoded_tasks, first_task_times, shift_activity_flags, task_events
 from keyflow.operators.asof import counts_before
+from keyflow.operators.running import dealt, merged
+from keyflow.session import computed_once
 from keyflow.sources.logs import records, table_path
 
 
@@ -51,19 +53,21 @@ def custom_mapper(spark: SparkSession, tables: str) -> DataFrame:
     shift events on shift, and the combiner joins each kept shift event with
     its as-of task count.
     """
-    t = decoded_tasks(spark, tables).where(F.col("user_id").isNotNull())
+    # Copies of a record are dropped on narrow rows; an earliest task time is the same with them.
+    t = decoded_tasks(spark, tables, dedupe=False).where(F.col("user_id").isNotNull())
     t = map_key(t, driver_of, ["user_id"], "string", out="driver").select("driver", "task_id", "ts")
-    s = decoded_shifts(spark, tables).where(F.col("shift.user_id").isNotNull()).select(
+    s = decoded_shifts(spark, tables, dedupe=False).where(F.col("shift.user_id").isNotNull()).select(
         F.col("shift.user_id").alias("user_id"), "ts", "partition", "offset",
         F.col("shift.start_shift").alias("start_shift"), F.col("shift.end_shift").alias("end_shift"))
     s = map_key(s, driver_of, ["user_id"], "string", out="driver")
-    kept = filter_records(s, on_shift, ["start_shift", "end_shift", "ts"]).withColumn("active", F.lit(True))
+    kept = computed_once(filter_records(s, on_shift, ["start_shift", "end_shift", "ts"]).select(
+        "driver", "ts", "partition", "offset", F.lit(True).alias("active")))
     counts = counts_before(first_task_times(t), kept.select("driver", "ts", F.lit(1).alias("side"),
                                                             "partition", "offset"),
-                           "driver", ["n", "any"], event_side=0).where(F.col("any") > 0)
-    joined = join_combine(counts.select("driver", "partition", "offset", F.col("n").alias("tasks")),
-                          kept.select("driver", "partition", "offset", "active"),
-                          ["driver", "partition", "offset"], gate_count, ["tasks", "active"], "long")
+                           "driver", ["n", "any"], event_side=0, distinct=True).where(F.col("any") > 0)
+    event = ["driver", "partition", "offset"]
+    flags = dealt(kept.select(*event, "active"), event, kept.count()).distinct()
+    joined = join_combine(counts.select(*event, F.col("n").alias("tasks")), merged(flags), event, gate_count, ["tasks", "active"], "long")
     return joined.select("partition", "offset", F.col("driver").alias("key"), "value")
 
 

@@ -48,7 +48,7 @@ def test_flagship_starts_no_job_while_it_is_built(spark, tiny):
     assert not jobs and "task_id" in plan_text(frame)
 
 
-@pytest.mark.parametrize("job", [drivers.stream_table_asof_join, shifts.tasks_outside_shifts, drivers.active_drivers_change_feed, steps.latest_with_tombstone, drivers.shift_task_pair_counts], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [drivers.stream_table_asof_join, shifts.tasks_outside_shifts, drivers.active_drivers_change_feed, steps.latest_with_tombstone, drivers.shift_task_pair_counts, custom.custom_mapper], ids=lambda j: j.__name__)
 def test_a_longer_log_is_sorted_by_more_tasks(spark, tiny, monkeypatch, job):
     monkeypatch.setattr(running, "PARTITION_ROWS", 20)
     partitions = [int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_text(job(spark, tiny)))]
